@@ -1,0 +1,20 @@
+"""Join helpers: broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup table may have and still be copied to every executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The count is one cheap job over a lookup table (profiles, watch list). Larger
+    inputs get no hint and Spark plans a shuffle join instead. Only call this on
+    a table read from storage, not on a long derived plan, or the count reruns it.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
