@@ -64,7 +64,7 @@ def conform(df: DataFrame, schema: StructType = CURATED) -> DataFrame:
     cols = []
     for f in schema.fields:
         if f.name in df.columns:
-            cols.append(F.try_cast(F.col(f.name), f.dataType).alias(f.name))
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)

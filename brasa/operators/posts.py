@@ -20,7 +20,7 @@ def original_posts(df: DataFrame, kind: str | Column = "kind", exclude: Sequence
 
 def tweet_number(tweet_id: Column) -> Column:
     """A post id read as a number, for ordering ids numerically."""
-    return F.try_cast(tweet_id, "decimal(38,0)")
+    return tweet_id.try_cast("decimal(38,0)")
 
 
 def latest_per_account(df: DataFrame, limits: DataFrame, account: str = "account") -> DataFrame:

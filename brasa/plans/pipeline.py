@@ -183,3 +183,20 @@ NORMALIZED_POSTS_SQL = (
 )
 
 CURATED_INCIDENTS_SQL = WITH_CURATED_SQL + "SELECT * FROM curated"
+
+# Latest landing per post id (greatest ingest_ts, then greatest text, NULL lowest;
+# remaining ties broken on every other column), originals only, normalized: CTE latest_n.
+LATEST_LANDING_CTE = (
+    "latest AS (SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY "
+    "ingest_ts DESC NULLS LAST, text DESC NULLS LAST, author_id DESC NULLS LAST, username DESC NULLS LAST, "
+    "name DESC NULLS LAST, verified DESC NULLS LAST, created_at DESC NULLS LAST, lang DESC NULLS LAST, "
+    "source_username DESC NULLS LAST, kind DESC NULLS LAST) AS r FROM posts) WHERE r = 1)"
+)
+LATEST_ORIGINALS_CTE = (
+    f"{LATEST_LANDING_CTE}, latest_n AS ({incident_fields_sql('(SELECT * FROM latest WHERE ' + ORIGINAL_FILTER_SQL + ')')})"
+)
+
+
+def instant_sql(created_at: str) -> str:
+    """An ISO-8601 instant string as TIMESTAMPTZ in DuckDB SQL; NULL when it does not parse."""
+    return f"CASE WHEN regexp_matches({created_at}, {_sql_str(_ISO)}) THEN try_cast({created_at} AS TIMESTAMPTZ) END"
