@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from brasa.functions.text import UNICODE_WHITESPACE
+
 # The handle after '@' at the very start of a reply or repost.
 _REPOST_PATTERN = r"^RT @([A-Za-z0-9_]+):"
 _REPLY_PATTERN = r"^@([A-Za-z0-9_]+)"
@@ -12,7 +14,7 @@ _REPLY_PATTERN = r"^@([A-Za-z0-9_]+)"
 
 def handle_form(handle: Column) -> Column:
     """Canonical account form: surrounding white space trimmed, one leading '@' removed, lower-cased."""
-    trimmed = F.trim(handle)
+    trimmed = F.btrim(handle, F.lit(UNICODE_WHITESPACE))
     return F.lower(F.regexp_replace(trimmed, r"^@", ""))
 
 

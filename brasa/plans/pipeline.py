@@ -200,3 +200,50 @@ LATEST_ORIGINALS_CTE = (
 def instant_sql(created_at: str) -> str:
     """An ISO-8601 instant string as TIMESTAMPTZ in DuckDB SQL; NULL when it does not parse."""
     return f"CASE WHEN regexp_matches({created_at}, {_sql_str(_ISO)}) THEN try_cast({created_at} AS TIMESTAMPTZ) END"
+
+
+def handle_form_sql(handle: str) -> str:
+    """The canonical account form of a handle in DuckDB SQL."""
+    from brasa.functions.text import UNICODE_WHITESPACE
+
+    return f"lower(regexp_replace(trim({handle}, {_sql_str(UNICODE_WHITESPACE)}), '^@', ''))"
+
+
+def single_line_sql(text: str) -> str:
+    """Single-line text (NULL to '', line feeds to spaces, Unicode white space stripped) in DuckDB SQL."""
+    from brasa.functions.text import UNICODE_WHITESPACE
+
+    return f"trim(replace(coalesce({text}, ''), chr(10), ' '), {_sql_str(UNICODE_WHITESPACE)})"
+
+
+# Valid responses: status 200 and a body that parses as a JSON object.
+VALID_RESPONSE_SQL = (
+    "(status = 200 AND body IS NOT NULL AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' "
+    "ELSE false END)"
+)
+_POST_STRUCT = '[{"id":"VARCHAR","author_id":"VARCHAR","created_at":"VARCHAR","text":"VARCHAR","lang":"VARCHAR"}]'
+_USER_STRUCT = '[{"id":"VARCHAR","username":"VARCHAR","name":"VARCHAR","verified":"BOOLEAN"}]'
+
+# Valid pages with their posts and users lists: CTE pages.
+PAGES_CTE = (
+    f"pages AS (SELECT response_id, source_username, fetched_at, body, "
+    f"from_json(json_extract(body, '$.data'), '{_POST_STRUCT}') AS data, "
+    f"from_json(json_extract(body, '$.includes.users'), '{_USER_STRUCT}') AS users, "
+    "TRY_CAST(json_extract(body, '$.meta.result_count') AS INTEGER) AS declared "
+    f"FROM responses WHERE {VALID_RESPONSE_SQL})"
+)
+
+
+def raw_posts_cte(ingest_ts: str) -> str:
+    """CTE chain ending in raw: the ingested raw post table with a fixed landing time."""
+    return (
+        f"{PAGES_CTE}, "
+        "page_posts AS (SELECT response_id, source_username, users, unnest(data) AS t FROM pages), "
+        "prof AS (SELECT lower(username) AS h, arg_min_null({'id': id, 'username': username, 'name': name, "
+        "'verified': verified}, id) AS p FROM profiles GROUP BY 1), "
+        "authored AS (SELECT pp.*, coalesce(list_filter(users, lambda u: u.id = t.author_id)[-1], prof.p) AS a "
+        "FROM page_posts pp LEFT JOIN prof ON lower(pp.source_username) = prof.h), "
+        f"raw AS (SELECT t.id AS tweet_id, t.author_id AS author_id, a.username AS username, a.name AS name, "
+        f"a.verified AS verified, t.created_at AS created_at, {single_line_sql('t.text')} AS text, t.lang AS lang, "
+        f"{_sql_str(ingest_ts)} AS ingest_ts, source_username, {fecha_sql('t.created_at')} AS fecha FROM authored)"
+    )
