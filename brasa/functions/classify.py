@@ -14,7 +14,11 @@ def classify(text_core: Column, rules: Rules = DEFAULT_RULES) -> Column:
     Keywords are plain substrings (accent-sensitive), so ``CASABLANCA`` matches ``CASA``.
     NULL text gets the default label.
     """
-    upper = F.upper(text_core)
+    return classify_upper(F.upper(text_core), rules)
+
+
+def classify_upper(upper: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """``classify`` for text that is already upper-cased."""
     expr = None
     for label, keywords in rules.incident_rules:
         cond = None

@@ -27,7 +27,12 @@ def strip_words(text: Column, words: tuple[str, ...] = DEFAULT_RULES.noise_words
     return F.regexp_replace(text, pattern, " ")
 
 
+def location_text(text_core: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """The location words of the incident text, before the suffix ('' when none)."""
+    return squeeze(strip_words(strip_unit_code(strip_radio_codes(text_core, rules), rules), rules.noise_words))
+
+
 def location(text_core: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """ubicacion: cleaned location with the suffix appended; NULL when nothing is left."""
-    raw = squeeze(strip_words(strip_unit_code(strip_radio_codes(text_core, rules), rules), rules.noise_words))
+    raw = location_text(text_core, rules)
     return F.when(F.length(raw) > 0, F.concat(raw, F.lit(rules.location_suffix)))

@@ -36,9 +36,12 @@ def canonical_units(upper_text: Column, rules: Rules = DEFAULT_RULES, legacy: bo
     return F.regexp_replace(upper_text, _hyphen_insert_pattern(rules), replacement)
 
 
-def unit_codes(text_core: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """Unit codes of a text in order, repeats kept, hyphenated (ARRAY<STRING>)."""
-    upper = F.upper(text_core)
+def unit_codes(text_core: Column, rules: Rules = DEFAULT_RULES, upper: bool = False) -> Column:
+    """Unit codes of a text in order, repeats kept, hyphenated (ARRAY<STRING>).
+
+    ``upper=True`` says the text is already upper-cased.
+    """
+    upper = text_core if upper else F.upper(text_core)
     if rules.hyphenate_units:
         upper = canonical_units(upper, rules)
     return F.regexp_extract_all(upper, F.lit(_unit_token_pattern(rules)), 1)

@@ -1,9 +1,10 @@
 """Iterative graph algorithms on edge DataFrames: connected components and PageRank.
 
-Each round is a few joins and aggregations over the vertex and edge tables; the
-driver only sees one number per round (how many labels changed, how far the
-ranks moved). Every round's result is checkpointed to the shared folder, which
-cuts the lineage and lets a lost executor recompute one round, not all of them.
+Each round is a few joins and aggregations over the vertex and edge tables,
+written once to the shared checkpoint folder together with what the driver needs
+to decide whether to stop (how many labels changed, how far the ranks moved),
+which is then read back as one number. The checkpoint also cuts the lineage, so
+a lost executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
@@ -21,6 +22,13 @@ def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return both.where(F.col("a") != F.col("b")).distinct()
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Writes one round's result to the checkpoint folder, so the next round's plan starts
+    from stored files (a round reads the previous result several times, so an uncut
+    lineage would grow geometrically)."""
+    return df.checkpoint()
+
+
 def connected_components(
     edges: DataFrame,
     vertices: DataFrame | None = None,
@@ -49,11 +57,15 @@ def connected_components(
         prop = labels.unionByName(pushed).groupBy("v").agg(F.min("label").alias("label"))
         # Jump: a vertex takes its label's current label.
         hop = prop.alias("x").join(prop.alias("y"), F.col("x.label") == F.col("y.v"), "left").select(
-            F.col("x.v").alias("v"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")
+            F.col("x.v").alias("v"),
+            F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"),
         )
-        new = hop.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).count()
-        labels = new
+        marked = hop.join(labels.withColumnRenamed("label", "old"), "v").withColumn(
+            "changed", F.col("label") != F.col("old")
+        ).drop("old")
+        marked = _materialize(marked)
+        changed = marked.where(F.col("changed")).count()
+        labels = marked.drop("changed")
         if changed == 0:
             break
     return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
@@ -97,12 +109,14 @@ def pagerank(
         base = (1.0 - damping) / n + damping * dangling / n
         new = nodes.join(flow, "node", "left").select(
             "node", "has_out", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")
-        ).checkpoint()
-        stats = new.join(ranks.select("node", F.col("rank").alias("old")), "node").agg(
+        )
+        new = new.join(ranks.select("node", F.col("rank").alias("old")), "node")
+        new = _materialize(new)
+        stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
         ).first()
-        ranks, dangling = new, stats["dangling"] or 0.0
+        ranks, dangling = new.drop("old"), stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
     return ranks.select("node", "rank")

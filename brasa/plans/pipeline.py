@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brasa.functions.classify import classify
-from brasa.functions.location import location
+from brasa.functions.classify import classify_upper
+from brasa.functions.location import location_text
 from brasa.functions.text import clean_text, strip_dispatch_prefix
 from brasa.functions.units import join_units, unit_codes
 from brasa.operators.columns import ensure_date, select_curated
@@ -26,15 +26,20 @@ CONTENT_KEY = ("fecha", "username", "text_clean")
 def with_incident_fields(df: DataFrame, text_clean: str = "text_clean", rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Adds ``tipo_incidente``, ``ubicacion`` and ``unidades`` computed from cleaned text.
 
-    The dispatch clause is cut once into ``_core`` in its own projection, since the
-    three fields all read it.
+    The dispatch clause is cut once into ``_core``; its upper-cased form and the
+    location text get their own projection too, since several expressions read
+    each (Catalyst keeps a non-trivial column that is read more than once instead
+    of inlining it into every reader).
     """
     core = df.withColumn("_core", strip_dispatch_prefix(F.col(text_clean)))
-    return core.select(
+    parts = core.withColumn("_upper", F.upper(F.col("_core"))).withColumn(
+        "_loc", location_text(F.col("_core"), rules)
+    )
+    return parts.select(
         *[F.col(c) for c in df.columns],
-        classify(F.col("_core"), rules).alias("tipo_incidente"),
-        location(F.col("_core"), rules).alias("ubicacion"),
-        join_units(unit_codes(F.col("_core"), rules)).alias("unidades"),
+        classify_upper(F.col("_upper"), rules).alias("tipo_incidente"),
+        F.when(F.length("_loc") > 0, F.concat(F.col("_loc"), F.lit(rules.location_suffix))).alias("ubicacion"),
+        join_units(unit_codes(F.col("_upper"), rules, upper=True)).alias("unidades"),
     )
 
 

@@ -6,16 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brasa.schemas import TABLE_SCHEMAS
 
+# Tables that grow with the feed; per-row text work on them should use every core.
+GROWING_TABLES = frozenset({"posts", "responses", "runs", "reviews"})
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` in folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` redistributed over the default parallelism when its scan yields fewer splits.
+
+    A table landed as one file with one row group scans as a single task, and the
+    regex-heavy projections that follow would run on one core. Large tables made
+    of many files already have enough splits and are returned untouched, so this
+    adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One landed table as Parquet; feed tables are read with their declared schema."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base, name))
+    df = reader.parquet(table_path(base, name))
+    return spread(df) if name in GROWING_TABLES else df
