@@ -53,16 +53,18 @@ def connected_components(
     labels = labels.checkpoint()
     for _ in range(max_rounds):
         # Propagate: a vertex takes the least label among itself and its neighbours.
-        pushed = e.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
-        prop = labels.unionByName(pushed).groupBy("v").agg(F.min("label").alias("label"))
+        pushed = e.join(labels.withColumnRenamed("v", "a"), "a").select(
+            F.col("b").alias("v"), "label", F.lit(None).alias("old")
+        )
+        own = labels.select("v", "label", F.col("label").alias("old"))
+        prop = own.unionByName(pushed).groupBy("v").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         # Jump: a vertex takes its label's current label.
         hop = prop.alias("x").join(prop.alias("y"), F.col("x.label") == F.col("y.v"), "left").select(
             F.col("x.v").alias("v"),
             F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"),
+            F.col("x.old").alias("old"),
         )
-        marked = hop.join(labels.withColumnRenamed("label", "old"), "v").withColumn(
-            "changed", F.col("label") != F.col("old")
-        ).drop("old")
+        marked = hop.withColumn("changed", F.col("label") != F.col("old")).drop("old")
         marked = _materialize(marked)
         changed = marked.where(F.col("changed")).count()
         labels = marked.drop("changed")

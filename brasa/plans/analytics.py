@@ -121,12 +121,15 @@ LOCATION_HOTSPOTS_SQL = (
 
 def location_hotspots(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     """The ``k`` locations with most incidents, with reporting accounts and latest date."""
-    g = (
+    per_account = (
         curated_incidents(spark, base)
         .where(F.col("ubicacion").isNotNull())
-        .groupBy("ubicacion")
-        .agg(F.count(F.lit(1)).alias("incidents"), F.countDistinct("username").alias("accounts"),
-             F.max("fecha").alias("last_fecha"))
+        .groupBy("ubicacion", "username")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("fecha").alias("last"))
+    )
+    g = per_account.groupBy("ubicacion").agg(
+        F.sum("n").cast("long").alias("incidents"), F.count("username").alias("accounts"),
+        F.max("last").alias("last_fecha"),
     )
     order = [F.col("incidents").desc(), F.col("ubicacion").asc()]
     return number_rows(top_rows(g, k, order), order, name="rank", small=True).select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brasa.functions.units import split_units
 from brasa.plans.incidents import curated_incidents, latest_landings
 from brasa.plans.quality import account_latencies
+from brasa.session import shared_dir
 from brasa.sources.tables import read_table
 
 # Relative standard deviation of the HyperLogLog++ sketch behind approximate distinct counts.
@@ -39,9 +40,11 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """Values of ``column`` holding at least ``min_share`` of the non-NULL rows, with counts.
 
     Counts are exact (a partial, map-side combined aggregation), so the reported
-    estimates have zero error; only the total row count reaches the driver.
+    estimates have zero error. The per-value counts are checkpointed once, then
+    summed for the total (the only number that reaches the driver) and filtered.
     """
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    shared_dir(df.sparkSession)
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n")).checkpoint()
     total = counts.agg(F.sum("n").alias("t")).first()["t"] or 0
     return counts.where(F.col("n") >= F.lit(min_share * total))
 
