@@ -203,14 +203,39 @@ def profile_history(spark: SparkSession, base: str) -> DataFrame:
     obs = obs.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1).select(
         F.col("u.id").alias("id"), "u.username", "u.name", "u.verified", "fetched_at", "response_id"
     )
-    w = Window.partitionBy("id").orderBy("fetched_at", "response_id")
-    changed = F.lag("response_id").over(w).isNull()
-    for c in ("username", "name", "verified"):
-        changed = changed | ~F.lag(c).over(w).eqNullSafe(F.col(c))
-    versions = obs.withColumn("_changed", changed).where(F.col("_changed"))
+    return profile_versions(obs)
+
+
+def profile_versions(obs: DataFrame) -> DataFrame:
+    """Version rows from (id, username, name, verified, fetched_at, response_id) observations.
+
+    Observations are first ordered within (id, day) chunks, keeping only those that
+    differ from the previous one in the same chunk; then only those candidates, a
+    handful per chunk, are ordered per id to drop the ones that repeat the last
+    observation of the previous chunk. A frequently listed account is thus never
+    ordered as a whole in one task.
+    """
+    attrs = F.struct("username", "name", "verified")
+    chunked = obs.withColumn("_a", attrs).withColumn("_chunk", F.to_date(F.col("fetched_at")))
+    w1 = Window.partitionBy("id", "_chunk").orderBy("fetched_at", "response_id")
+    prev = F.lag("_a").over(w1)
+    flagged = chunked.withColumn("_first", prev.isNull() & F.lag("response_id").over(w1).isNull()).withColumn(
+        "_diff", ~F.coalesce(prev.eqNullSafe(F.col("_a")), F.lit(False))
+    )
+    candidates = flagged.where(F.col("_first") | F.col("_diff"))
+    last_of_chunk = chunked.groupBy("id", "_chunk").agg(
+        F.max_by("_a", F.struct("fetched_at", "response_id")).alias("_last")
+    )
+    w2 = Window.partitionBy("id").orderBy("_chunk")
+    chunk_prev = last_of_chunk.select("id", "_chunk", F.lag("_last").over(w2).alias("_prev_last"))
+    joined = candidates.join(chunk_prev, ["id", "_chunk"])
+    keep = ~F.col("_first") | ~F.coalesce(F.col("_prev_last").eqNullSafe(F.col("_a")), F.lit(False))
+    keep = keep | F.col("_prev_last").isNull() & F.col("_first")
+    versions = joined.where(keep)
+    w3 = Window.partitionBy("id").orderBy("fetched_at", "response_id")
     return versions.select(
         "id", "username", "name", "verified", F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(w).alias("valid_to"),
+        F.lead("fetched_at").over(w3).alias("valid_to"),
     )
 
 
