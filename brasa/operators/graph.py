@@ -1,10 +1,10 @@
 """Iterative graph algorithms on edge DataFrames: connected components and PageRank.
 
 Each round is a few joins and aggregations over the vertex and edge tables,
-written once to the shared checkpoint folder together with what the driver needs
-to decide whether to stop (how many labels changed, how far the ranks moved),
-which is then read back as one number. The checkpoint also cuts the lineage, so
-a lost executor recomputes one round, not all of them.
+written once as a table in the shared folder together with what the driver
+needs to decide whether to stop (how many labels changed, how far the ranks
+moved), which is then read back as one number. The stored table also cuts the
+lineage, so a lost executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brasa.session import shared_dir
+from brasa.session import fresh_path, shared_dir
 
 
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -23,10 +23,18 @@ def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Writes one round's result to the checkpoint folder, so the next round's plan starts
-    from stored files (a round reads the previous result several times, so an uncut
-    lineage would grow geometrically)."""
-    return df.checkpoint()
+    """Stores one round's result as Parquet under the shared folder and reads it back.
+
+    The next round's plan then starts from stored files: a round reads the previous
+    result several times, so an uncut lineage would grow geometrically. A written
+    table is used rather than ``checkpoint()`` because a checkpoint keeps the size
+    estimate of the plan it replaced, and join estimates multiply from round to
+    round until they no longer fit in memory.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, "rounds", "r")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def connected_components(
@@ -45,12 +53,12 @@ def connected_components(
     to be orderable (strings, numbers or structs).
     """
     shared_dir(edges.sparkSession)
-    e = _undirected(edges, src, dst).checkpoint()
+    e = _materialize(_undirected(edges, src, dst))
     labels = e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "v")
     if vertices is not None:
         lone = vertices.select(F.col(vertex).alias("v")).distinct().join(labels, "v", "left_anti")
         labels = labels.unionByName(lone.withColumn("label", F.col("v")))
-    labels = labels.checkpoint()
+    labels = _materialize(labels)
     for _ in range(max_rounds):
         # Propagate: a vertex takes the least label among itself and its neighbours.
         pushed = e.join(labels.withColumnRenamed("v", "a"), "a").select(
@@ -95,14 +103,14 @@ def pagerank(
         F.sum(weight).cast("double").alias("w")
     )
     out_w = w.groupBy("s").agg(F.sum("w").alias("tot"))
-    share = w.join(out_w, "s").select("s", "d", (F.col("w") / F.col("tot")).alias("p")).checkpoint()
+    share = _materialize(w.join(out_w, "s").select("s", "d", (F.col("w") / F.col("tot")).alias("p")))
     nodes = w.select(F.col("s").alias("node")).unionByName(w.select(F.col("d").alias("node"))).distinct()
     nodes = nodes.join(out_w.select(F.col("s").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-    nodes = nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
+    nodes = _materialize(nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = _materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         flow = share.join(ranks.select(F.col("node").alias("s"), "rank"), "s").groupBy(F.col("d").alias("node")).agg(
