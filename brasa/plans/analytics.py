@@ -289,11 +289,17 @@ CO_DISPATCH_PAIRS_SQL = (
 
 
 def co_dispatch_pairs(spark: SparkSession, base: str) -> DataFrame:
-    """Per unordered pair of distinct unit codes: curated incidents naming both."""
-    units = curated_incidents(spark, base).select(F.array_distinct(split_units(F.col("unidades"))).alias("l"))
-    a = units.where(F.size("l") > 1).select("l", F.explode("l").alias("unit_a"))
-    b = a.select("unit_a", F.explode("l").alias("unit_b")).where(F.col("unit_a") < F.col("unit_b"))
-    return b.groupBy("unit_a", "unit_b").agg(F.count(F.lit(1)).alias("incidents"))
+    """Per unordered pair of distinct unit codes: curated incidents naming both.
+
+    Incidents are first counted per distinct (sorted) unit list, with a map-side
+    partial step, so a team dispatched together thousands of times is one row
+    before its pairs are enumerated; pairs are then weighted by that count.
+    """
+    units = curated_incidents(spark, base).select(F.array_sort(F.array_distinct(split_units(F.col("unidades")))).alias("l"))
+    lists = units.where(F.size("l") > 1).groupBy("l").agg(F.count(F.lit(1)).alias("n"))
+    a = lists.select("l", "n", F.explode("l").alias("unit_a"))
+    b = a.select("unit_a", "n", F.explode("l").alias("unit_b")).where(F.col("unit_a") < F.col("unit_b"))
+    return b.groupBy("unit_a", "unit_b").agg(F.sum("n").cast("long").alias("incidents"))
 
 
 FIRST_ALARM_SQL = (
