@@ -22,7 +22,14 @@ def shared_dir(spark: SparkSession) -> str:
     own = spark.conf.get(_OWN_DIR_KEY, None)
     if own:
         return own
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except (AttributeError, NotImplementedError):
+        # A remote session: only the configured folder can be shared with the server.
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster") from None
+        return named
     named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if named:
         if sc.getCheckpointDir() is None:

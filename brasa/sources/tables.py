@@ -23,8 +23,13 @@ def spread(df: DataFrame) -> DataFrame:
     of many files already have enough splits and are returned untouched, so this
     adds no shuffle at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # Sessions without an RDD view (Spark Connect) keep the scan as it is.
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 
