@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brasa.functions.dates import parse_instant
 from brasa.functions.handles import handle_form
 from brasa.operators.joins import broadcast_if_small
 from brasa.operators.posts import latest_per_account
