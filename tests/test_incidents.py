@@ -40,3 +40,23 @@ def test_dedup_variants(spark, sf01):
     assert_same(inc.original_posts_query(spark, sf01), sf01, inc.ORIGINAL_POSTS_SQL)
     assert_same(inc.dedup_by_content(spark, sf01), sf01, inc.DEDUP_BY_CONTENT_SQL)
     assert_same(inc.curated_columns(spark, sf01), sf01, inc.CURATED_COLUMNS_SQL)
+
+
+def test_laws_partitioning_zone_and_row_count(spark, sf01):
+    from brasa.sources.tables import read_table
+    from tests.conftest import rows_of
+
+    base = rows_of(inc.curated_incidents(spark, sf01))
+    old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    old_zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+        assert rows_of(inc.curated_incidents(spark, sf01)) == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+        spark.conf.set("spark.sql.session.timeZone", old_zone)
+    posts = read_table(spark, sf01, "posts")
+    from brasa.plans.pipeline import normalize
+
+    assert normalize(posts).count() == posts.count()
