@@ -12,29 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brasa.session import fresh_path, shared_dir
+from brasa.scratch import ScratchTables
 
 
-def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
-    )
-    return both.where(F.col("a") != F.col("b")).distinct()
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Stores one round's result as Parquet under the shared folder and reads it back.
+def _star(tables: ScratchTables, pairs: DataFrame, large: bool) -> DataFrame:
+    """One star step over undirected ``pairs`` (a, b), a > b.
 
-    The next round's plan then starts from stored files: a round reads the previous
-    result several times, so an uncut lineage would grow geometrically. A written
-    table is used rather than ``checkpoint()`` because a checkpoint keeps the size
-    estimate of the plan it replaced, and join estimates multiply from round to
-    round until they no longer fit in memory.
+    The large star links every greater neighbour of a vertex to the least vertex
+    it sees; the small star does so for its lesser neighbours and the vertex
+    itself. The least neighbours are stored before they are joined back, so both
+    sides of that join are plain exchanges that adaptive execution can split when
+    one vertex has a large part of all links.
     """
-    spark = df.sparkSession
-    path = fresh_path(spark, "rounds", "r")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    if large:
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = tables.put(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")))
+        linked = pairs.select(F.col("b").alias("u"), F.col("a").alias("v")).join(
+            least.select(F.col("a").alias("u"), "m"), "u"
+        )
+        out = linked.select(F.col("v").alias("a"), F.col("m").alias("b"))
+    else:
+        least = tables.put(pairs.groupBy("a").agg(F.min("b").alias("m")))
+        linked = pairs.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        out = linked.unionByName(least.select("a", F.col("m").alias("b")))
+    stored = tables.put(out.where(F.col("a") != F.col("b")).distinct())
+    tables.drop(least)
+    return stored
 
 
 def connected_components(
@@ -47,38 +50,36 @@ def connected_components(
 ) -> DataFrame:
     """(``vertex``, component): each vertex labelled with the least vertex of its component.
 
-    Min-label propagation along edges alternated with pointer jumping (a vertex
-    adopts its label's label), which shortens long chains in few rounds. Vertices
-    in ``vertices`` without edges form their own component. Vertex values only need
-    to be orderable (strings, numbers or structs).
+    Alternates large-star and small-star steps until every vertex is linked to the
+    least one of its component alone; the rounds grow with the logarithm of the
+    number of vertices, whatever the shape of the graph. Raises if ``max_rounds``
+    do not suffice. Vertices in ``vertices`` without edges form their own
+    component. Vertex values only need to be orderable (strings, numbers or structs).
     """
-    shared_dir(edges.sparkSession)
-    e = _materialize(_undirected(edges, src, dst))
-    labels = e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "v")
-    if vertices is not None:
-        lone = vertices.select(F.col(vertex).alias("v")).distinct().join(labels, "v", "left_anti")
-        labels = labels.unionByName(lone.withColumn("label", F.col("v")))
-    labels = _materialize(labels)
+    tables = ScratchTables(edges.sparkSession, "components")
+    a, b = F.col(src), F.col(dst)
+    own = tables.put(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
+    pairs, seen = own.where(F.col("a") != F.col("b")), None
     for _ in range(max_rounds):
-        # Propagate: a vertex takes the least label among itself and its neighbours.
-        pushed = e.join(labels.withColumnRenamed("v", "a"), "a").select(
-            F.col("b").alias("v"), "label", F.lit(None).alias("old")
-        )
-        own = labels.select("v", "label", F.col("label").alias("old"))
-        prop = own.unionByName(pushed).groupBy("v").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        # Jump: a vertex takes its label's current label.
-        hop = prop.alias("x").join(prop.alias("y"), F.col("x.label") == F.col("y.v"), "left").select(
-            F.col("x.v").alias("v"),
-            F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"),
-            F.col("x.old").alias("old"),
-        )
-        marked = hop.withColumn("changed", F.col("label") != F.col("old")).drop("old")
-        marked = _materialize(marked)
-        changed = marked.where(F.col("changed")).count()
-        labels = marked.drop("changed")
-        if changed == 0:
+        far = _star(tables, pairs, large=True)
+        near = _star(tables, far, large=False)
+        tables.drop(far)
+        if seen is not None:
+            tables.drop(pairs)
+        pairs = near
+        state = near.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
-    return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
+        seen = state
+    else:
+        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    ends = own.select(F.col("a").alias("v")).unionByName(own.select(F.col("b").alias("v")))
+    if vertices is not None:
+        ends = ends.unionByName(vertices.select(F.col(vertex).alias("v")))
+    roots = ends.distinct().join(pairs.select(F.col("a").alias("v")), "v", "left_anti")
+    return pairs.select(F.col("a").alias(vertex), F.col("b").alias("component")).unionByName(
+        roots.select(F.col("v").alias(vertex), F.col("v").alias("component"))
+    )
 
 
 def pagerank(
@@ -97,20 +98,19 @@ def pagerank(
     theirs evenly over all nodes; every node also receives (1 - damping) / N.
     Ranks sum to 1. Stops when the L1 change falls below ``tol``.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
+    tables = ScratchTables(edges.sparkSession, "pagerank")
     w = edges.where(F.col(src) != F.col(dst)).groupBy(F.col(src).alias("s"), F.col(dst).alias("d")).agg(
         F.sum(weight).cast("double").alias("w")
     )
     out_w = w.groupBy("s").agg(F.sum("w").alias("tot"))
-    share = _materialize(w.join(out_w, "s").select("s", "d", (F.col("w") / F.col("tot")).alias("p")))
+    share = tables.put(w.join(out_w, "s").select("s", "d", (F.col("w") / F.col("tot")).alias("p")))
     nodes = w.select(F.col("s").alias("node")).unionByName(w.select(F.col("d").alias("node"))).distinct()
     nodes = nodes.join(out_w.select(F.col("s").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-    nodes = _materialize(nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    nodes = tables.put(nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = _materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
+    ranks = tables.put(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         flow = share.join(ranks.select(F.col("node").alias("s"), "rank"), "s").groupBy(F.col("d").alias("node")).agg(
@@ -121,12 +121,15 @@ def pagerank(
             "node", "has_out", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")
         )
         new = new.join(ranks.select("node", F.col("rank").alias("old")), "node")
-        new = _materialize(new)
+        new = tables.put(new)
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
         ).first()
-        ranks, dangling = new.drop("old"), stats["dangling"] or 0.0
+        tables.drop(ranks)
+        ranks, dangling = new, stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle in {max_rounds} rounds")
     return ranks.select("node", "rank")
