@@ -30,6 +30,10 @@ class ScratchTables:
         self._written[id(stored)] = (stored, path)
         return stored
 
+    def all(self) -> list[DataFrame]:
+        """The tables that are still stored."""
+        return [table for table, _ in self._written.values()]
+
     def drop(self, *tables: DataFrame) -> None:
         """Deletes the files of ``tables``, which ``put`` returned earlier."""
         for table in tables:
