@@ -11,18 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brasa.llm.shingles import mix, shingle_set, sketch_blocks
-from brasa.llm.text import read_corpus
+from brasa.llm.text import read_corpus, sent
 from brasa.operators.graph import connected_components
 from brasa.scratch import ScratchTables
 
-#: The most bytes of fixed-width rows that are sent to every task instead of shuffling the other side.
-SENT_BYTES = 32 << 20
-
-
-def _sent(df: DataFrame, row_bytes: int) -> DataFrame:
-    """Stored table ``df``, marked for broadcast if its rows of ``row_bytes`` are few enough."""
-    return F.broadcast(df) if df.count() * row_bytes <= SENT_BYTES else df
-
 
 def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, version, the size and a 128-bit digest of the shingle set, and its sketch blocks."""
@@ -119,8 +111,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     Two documents are linked when the Jaccard similarity of their sets of
     ``words``-word shingles is at least ``percent``; a group is all that links
     connect. Words end at white space, A-Z counts as lower case, and fewer words are
-    one shingle. Returns doc_id, ``version`` (a hash of the text), ``n_shingles`` and
-    ``component_id``, the smallest doc_id of the group. NULL and empty texts have no
+    one shingle. Returns doc_id, ``version`` (a hash of the text), ``n_shingles``,
+    ``component_id``, the smallest doc_id of the group, and ``is_first``, true for
+    exactly one row of each group. NULL and empty texts have no
     shingles and no links. Repeated rows are in one group; a row without an id takes
     part, and has a NULL group only if no row with an id is in it.
 
@@ -140,7 +133,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     sets = tables.put(sets)
 
     copies = sketches.select("row", *same).join(sets.where(F.col("copies") > 1), same).where(F.col("row") != F.col("first"))
-    copies = _sent(tables.put(copies.select("row")), 16)
+    copies = sent(tables.put(copies.select("row")), 16)
     blocks = sketches.join(copies, "row", "left_anti").select(F.explode("keys").alias("key"), "row")
     shared = blocks.groupBy("key").agg(
         F.count("*").alias("members"),
@@ -151,14 +144,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     shared = shared.where(F.col("members") > 1).groupBy("members", "low", "high", "who").agg(F.min("key").alias("key"))
     shared = tables.put(shared)
     larger = tables.put(shared.where(F.col("members") > 2).select("key", "low", "members"))
-    members = tables.put(blocks.join(_sent(larger, 32), "key"))
+    members = tables.put(blocks.join(sent(larger, 32), "key"))
     pairs = members.where(F.col("row") != F.col("low")).select(F.col("row").alias("x"), F.col("low").alias("y"))
     pairs = pairs.unionByName(shared.select(F.col("high").alias("x"), F.col("low").alias("y")))
     pairs = tables.put(pairs.distinct())
 
     wanted = pairs.select(F.col("x").alias("row")).unionByName(pairs.select(F.col("y").alias("row"))).distinct()
     wanted = tables.put(sketches.select("row", "doc_id", "version").join(wanted, "row"))
-    shingles = tables.put(_shingles_of(docs, _sent(wanted, 32), words))
+    shingles = tables.put(_shingles_of(docs, sent(wanted, 32), words))
     links = pairs.join(shingles.select(F.col("row").alias("x"), F.col("set").alias("x_set")), "x")
     links = links.join(shingles.select(F.col("row").alias("y"), F.col("set").alias("y_set")), "y")
     links = tables.put(links.where(_are_similar(F.col("x_set"), F.col("y_set"), percent)).select("x", "y"))
@@ -186,9 +179,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     sets = sets.join(groups.withColumnRenamed("row", "first"), "first", "left")
     sets = tables.put(sets.select(*same, F.coalesce("component", "first").alias("component")))
     out = sketches.select("row", "doc_id", "version", *same).join(sets, same, "left")
-    out = tables.put(out.select("doc_id", "version", "n", F.coalesce("component", "row").alias("component")))
+    component = F.coalesce("component", "row")
+    out = tables.put(
+        out.select("doc_id", "version", "n", component.alias("component"), (F.col("row") == component).alias("is_first"))
+    )
     least = tables.put(out.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    return out.join(least, "component").select("doc_id", "version", F.col("n").alias("n_shingles"), "component_id")
+    out = out.join(least, "component")
+    return out.select("doc_id", "version", F.col("n").alias("n_shingles"), "component_id", "is_first")
 
 
 def similar_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: White space between words and around lines: blank, tab, LF, VT, FF and CR.
 BLANKS = " \t\n\x0b\x0c\r"
+#: The most bytes of fixed-width rows that are sent to every task instead of shuffling the other side.
+SENT_BYTES = 32 << 20
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -36,3 +38,8 @@ def ascii_lower(text: Column) -> Column:
 def wide_hash(*cols: Column) -> Column:
     """128 hash bits as two longs; 64 would collide among some ten billion different values."""
     return F.struct(F.xxhash64(*cols).alias("a"), F.xxhash64(F.lit("second"), *cols).alias("b"))
+
+
+def sent(stored: DataFrame, row_bytes: int) -> DataFrame:
+    """A stored table, marked for broadcast if its rows of ``row_bytes`` each are few enough."""
+    return F.broadcast(stored) if stored.count() * row_bytes <= SENT_BYTES else stored
