@@ -58,51 +58,85 @@ def _are_similar(a: Column, b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
 
-def _parity_bits(sets: list[np.ndarray], bits: int) -> np.ndarray:
-    """A row of ``bits`` parities for each set, packed in 64-bit words."""
-    out = np.zeros((len(sets), bits), np.uint8)
-    for row, s in zip(out, sets, strict=True):
-        row[:] = np.bincount((s.view(np.uint64) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(out, axis=1).view(np.uint64)
+def _parities(shingles: DataFrame) -> DataFrame:
+    """row, the size of its set, and a parity sketch with 16 to 32 bits for each shingle."""
 
-
-def links_between(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
-    """Links that join components of ``rows`` (row, component, side, set), as few as needed.
-
-    With two sides only rows of different sides are compared. The Hamming distance of
-    two parity sketches is never more than the shingles in which the sets differ, so
-    it rules out most pairs; the others are compared exactly, unless links found
-    before already join them.
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, sketches = [], []
+            for items in batch.column("set"):
+                items = items.values.to_numpy().view(np.uint64)
+                bits = max(64, 16 << len(items).bit_length())
+                odd = np.bincount((items % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+                sizes.append(len(items))
+                sketches.append(np.packbits(odd.astype(np.uint8)).tobytes())
+            columns = [batch.column("row"), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "size", "sketch"])
+
+    return shingles.mapInArrow(sketch, "row long, size long, sketch binary")
+
+
+def _folded(sketch: bytes, size: int) -> np.ndarray:
+    """A sketch with ``size`` bytes: halves laid on each other give the parities of half as many bits."""
+    out = np.frombuffer(sketch, np.uint8)
+    while len(out) > size:
+        out = out[: len(out) // 2] ^ out[len(out) // 2 :]
+    return out
+
+
+def pairs_to_compare(rows: pd.DataFrame, percent: int, rounds: int = 8) -> list[tuple[int, int]]:
+    """Pairs of ``rows`` in different components that may be similar, at most ``rounds`` for each row.
+
+    The Hamming distance of two parity sketches is never more than the number of
+    shingles in which the sets differ, so a greater distance than similar sets can
+    have rules a pair out. Of the pairs that remain, each round takes enough to join
+    all components that they could join. With two sides only rows of different sides
+    are paired; pairs that were compared before (``apart``) are left out.
     """
-    sets = [np.asarray(s) for s in rows["set"]]
-    sizes = np.array([len(s) for s in sets])
-    ids, sides = rows["row"].to_numpy(), rows["side"].to_numpy()
-    above = {c: c for c in rows["component"]}
-
-    def top(c: int) -> int:
-        while above[c] != c:
-            above[c] = above[above[c]]
-            c = above[c]
-        return c
-
-    sketches = _parity_bits(sets, 1 << min(13, max(8, int(sizes.max()).bit_length() + 2)))
-    component = rows["component"].to_numpy()
+    shortest = min(map(len, rows["sketch"]))
+    sketches = np.stack([_folded(s, shortest) for s in rows["sketch"]]).view(np.uint64)
+    ids, sides, sizes, component = (rows[c].to_numpy() for c in ("row", "side", "size", "component"))
     two_sided = sides.min() != sides.max()
-    links = []
-    for i in range(len(sets)):
-        apart = np.bitwise_count(sketches[i + 1 :] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        near = apart * (100 + percent) <= (100 - percent) * (sizes[i + 1 :] + sizes[i])
+    place = {r: i for i, r in enumerate(ids)}
+    left = []
+    for i in range(len(ids)):
+        distance = np.bitwise_count(sketches[i + 1 :] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        near = distance * (100 + percent) <= (100 - percent) * (sizes[i + 1 :] + sizes[i])
         near &= component[i + 1 :] != component[i]
         if two_sided:
             near &= sides[i + 1 :] != sides[i]
-        for j in np.flatnonzero(near) + i + 1:
-            x, y = top(component[i]), top(component[j])
-            if x != y:
-                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                    links.append((int(ids[i]), int(ids[j])))
-                    above[max(x, y)] = min(x, y)
-    return links
+        if rows["apart"].iloc[i] is not None:
+            known = [place[r] - i - 1 for r in rows["apart"].iloc[i] if place.get(r, -1) > i]
+            near[known] = False
+        left += [(i, int(j)) for j in np.flatnonzero(near) + i + 1]
+
+    out = []
+    for _ in range(rounds):
+        above = {c: c for c in component}
+        later = []
+        for i, j in left:
+            tops = []
+            for c in (component[i], component[j]):
+                while above[c] != c:
+                    above[c] = above[above[c]]
+                    c = above[c]
+                tops.append(c)
+            if tops[0] == tops[1]:
+                later.append((i, j))
+            else:
+                above[max(tops)] = min(tops)
+                out.append((int(ids[i]), int(ids[j])))
+        left = later
+    return out
+
+
+def _mixed_blocks(tables: ScratchTables, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of blocks that hold more than one component, with their component."""
+    members = tables.put(
+        members.join(groups, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    )
+    mixed = members.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"))
+    return members.join(sent(tables.put(mixed.where(F.col("c") != F.col("d")).select("key")), 16), "key")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows: int = 300) -> DataFrame:
@@ -123,7 +157,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     Every member is compared with the first of its block, which settles nearly all
     large groups of copies with one comparison for each copy. Only blocks whose
     members are then in different groups are compared further, in parts of
-    ``part_rows`` members against each other, which return links, never pairs.
+    ``part_rows`` members against each other. Their parity sketches tell which pairs
+    are worth an exact comparison; a few for each member are made at a time, until
+    no pair is left that could join two groups.
     """
     tables = ScratchTables(docs.sparkSession, "similar")
     sketches = tables.put(_sketches(docs, words, percent))
@@ -152,29 +188,33 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     wanted = pairs.select(F.col("x").alias("row")).unionByName(pairs.select(F.col("y").alias("row"))).distinct()
     wanted = tables.put(sketches.select("row", "doc_id", "version").join(wanted, "row"))
     shingles = tables.put(_shingles_of(docs, sent(wanted, 32), words))
-    links = pairs.join(shingles.select(F.col("row").alias("x"), F.col("set").alias("x_set")), "x")
-    links = links.join(shingles.select(F.col("row").alias("y"), F.col("set").alias("y_set")), "y")
-    links = tables.put(links.where(_are_similar(F.col("x_set"), F.col("y_set"), percent)).select("x", "y"))
-    groups = tables.put(connected_components(links, src="x", dst="y", vertex="row"))
-
-    members = members.select("key", "row", "members").join(groups, "row", "left")
-    members = tables.put(members.withColumn("component", F.coalesce("component", "row")))
-    mixed = members.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"))
-    mixed = tables.put(mixed.where(F.col("c") != F.col("d")).select("key"))
-    parts = F.ceil(F.col("members") / part_rows).cast("int")
-    open_rows = members.join(mixed, "key").withColumn("part", F.pmod(F.xxhash64("row"), parts).cast("int"))
-    open_rows = open_rows.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    open_rows = open_rows.select(
-        "key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
-        "row", "component", F.col("part").alias("side"),
-    )
+    parities = tables.put(_parities(shingles))
+    members = members.select("key", "row", F.ceil(F.col("members") / part_rows).cast("int").alias("parts"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(links_between(group, percent), columns=["x", "y"], dtype="int64")
-
-    more = open_rows.join(shingles, "row").groupBy("key", "i", "j").applyInPandas(compare, "x long, y long")
-    links = links.unionByName(tables.put(more.distinct()))
-    groups = tables.put(connected_components(links, src="x", dst="y", vertex="row"))
+        return pd.DataFrame(pairs_to_compare(group, percent), columns=["x", "y"], dtype="int64")
+
+    links = apart = None
+    while True:
+        compared = pairs.join(shingles.select(F.col("row").alias("x"), F.col("set").alias("x_set")), "x")
+        compared = compared.join(shingles.select(F.col("row").alias("y"), F.col("set").alias("y_set")), "y")
+        linked = _are_similar(F.col("x_set"), F.col("y_set"), percent)
+        compared = tables.put(compared.select("x", "y", linked.alias("linked")))
+        found, failed = compared.where("linked").select("x", "y"), compared.where("NOT linked").select("x", "y")
+        links = found if links is None else links.unionByName(found)
+        apart = failed if apart is None else apart.unionByName(failed)
+        groups = tables.put(connected_components(links, src="x", dst="y", vertex="row"))
+
+        both = apart.unionByName(apart.select(F.col("y").alias("x"), F.col("x").alias("y")))
+        known = both.groupBy(F.col("x").alias("row")).agg(F.collect_set("y").alias("apart"))
+        rows = _mixed_blocks(tables, members, groups).withColumn("side", F.pmod(F.xxhash64("row"), "parts").cast("int"))
+        rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        rows = rows.withColumns({"i": F.least("side", "other"), "j": F.greatest("side", "other")})
+        rows = rows.join(parities, "row").join(known, "row", "left")
+        rows = rows.select("key", "i", "j", "row", "component", "side", "size", "sketch", "apart")
+        pairs = tables.put(rows.groupBy("key", "i", "j").applyInPandas(compare, "x long, y long").distinct())
+        if pairs.isEmpty():
+            break
 
     sets = sets.join(groups.withColumnRenamed("row", "first"), "first", "left")
     sets = tables.put(sets.select(*same, F.coalesce("component", "first").alias("component")))
