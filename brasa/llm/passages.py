@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from brasa.llm.text import read_corpus, sent
 from brasa.scratch import ScratchTables
 
 PLACE = (1 << 31) - 1
+#: Neighbouring strings that are told apart together before they are one by one.
+STEP = 16
 
 
 class Bytes:
@@ -84,6 +87,45 @@ def _by_text(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right, same, how).drop("_id", "_version")
 
 
+def _steps(texts: DataFrame, length: int) -> DataFrame:
+    """The strings at ``places`` of ``texts`` in groups of up to STEP neighbours.
+
+    Groups are aligned with the anchor, so equal strings are in groups at equal
+    offsets. All strings of a group hold its ``core``; with ``ends``, the STEP - 1
+    bytes on either side of it, each follows. String k of ``lo`` to ``hi`` starts k
+    bytes before ``zero``.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, ends = [], []
+            for blob, rows in zip(batch.column("blob"), batch.column("places"), strict=True):
+                data = Bytes(_unpack(blob))
+                at, first, last, still = (rows.values.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+                low = (at - last) // STEP
+                each = (at - first) // STEP - low + 1
+                row = np.repeat(np.arange(len(at)), each)
+                step = np.arange(len(row)) - (np.cumsum(each) - each)[row] + low[row]
+                zero = at[row] - step * STEP
+                core = data.hashes(zero, zero + length - STEP + 1).view(np.int64) + step
+                lo = np.maximum(0, zero - last[row])
+                hi = np.minimum(STEP - 1, zero - first[row])
+                parts.append((core, zero, lo, hi, still[row]))
+                padded = np.pad(data.data, STEP)
+                sides = np.concatenate((np.arange(1 - STEP, 0), np.arange(length - STEP + 1, length)))
+                ends.append(padded[zero[:, None] + sides + STEP])
+            flat = _flat(batch, ["doc_id", "version"], parts, ["core", "zero", "lo", "hi", "open"])
+            ends = np.concatenate(ends)
+            offsets = pa.py_buffer((np.arange(len(ends) + 1) * (2 * STEP - 2)).astype(np.int32))
+            ends = pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(ends.tobytes())])
+            yield flat.append_column("ends", ends)
+
+    rows = texts.mapInArrow(
+        cut, "doc_id long, version long, core long, zero long, lo long, hi long, open long, ends binary"
+    )
+    return rows.withColumns({c: F.col(c).cast("int") for c in ("zero", "lo", "hi")} | {"open": F.col("open") == 1})
+
+
 def drop_repeated_passages(docs: DataFrame, length: int = 200, gram: int = 48) -> DataFrame:
     """``docs`` (doc_id, text) without the bytes of any ``length``-byte string that occurs elsewhere too.
 
@@ -96,8 +138,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, gram: int = 48) -
     piece they are anchored at, one row for all neighbours with the same anchor, and
     buckets of one row drop out. A bucket is then refined by the identity of the whole
     stretch around the anchor; where all of a stretch is repeated, each string in it
-    is. Only one stretch of each kind in a mixed bucket goes on to the last refinement,
-    by single strings, so a passage with a million copies is settled by a few rows.
+    is. Only one stretch of each kind in a mixed bucket goes on. Its strings are refined
+    in the same way, first STEP neighbours at a time by the bytes they share, then one
+    by one, so a passage with a million copies is settled by a few rows.
     """
     tables = ScratchTables(docs.sparkSession, "passages")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
@@ -109,12 +152,12 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, gram: int = 48) -
                 data = Bytes((text.as_py() or "").encode())
                 bucket, at, first, last = data.anchors(length, gram)
                 around = data.hashes(first, last + length).view(np.int64) if len(at) else at
-                parts.append((bucket, around + (at - first) * 1_000_003 + (last - first) * 998_244_353, first, last))
-            yield _flat(batch, ["doc_id", "version"], parts, ["bucket", "around", "first", "last"])
+                parts.append((bucket, around + (at - first) * 1_000_003 + (last - first) * 998_244_353, at, first, last))
+            yield _flat(batch, ["doc_id", "version"], parts, ["bucket", "around", "at", "first", "last"])
 
     found = docs.mapInArrow(
-        anchors, "doc_id long, version long, bucket long, around long, first long, last long"
-    ).withColumns({"first": F.col("first").cast("int"), "last": F.col("last").cast("int")})
+        anchors, "doc_id long, version long, bucket long, around long, at long, first long, last long"
+    ).withColumns({c: F.col(c).cast("int") for c in ("at", "first", "last")})
     repeated = found.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high")
     )
@@ -122,39 +165,43 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, gram: int = 48) -
     found = tables.put(found.join(sent(tables.put(repeated), 24), "bucket"))
 
     kinds = found.where("mixed").groupBy("bucket", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "first", "last")).alias("one")
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "at", "first", "last")).alias("one")
     )
     kinds = tables.put(kinds)
-    several = tables.put(kinds.where(F.col("n") > 1).select("bucket", "around"))
+    several = sent(tables.put(kinds.where(F.col("n") > 1).select("bucket", "around")), 24)
     covered = found.where(~F.col("mixed")).select("doc_id", "version", "first", "last")
     covered = covered.unionByName(
         found.where("mixed").join(several, ["bucket", "around"]).select("doc_id", "version", "first", "last")
     )
-
-    places = kinds.select("one.*", "bucket", (F.col("n") == 1).alias("open"))
-    places = places.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "last", "bucket", "open")).alias("places"))
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for blob, rows in zip(batch.column("blob"), batch.column("places"), strict=True):
-                data, rows = Bytes(_unpack(blob)), rows.values
-                first, last, bucket, still = (rows.field(i).to_numpy(zero_copy_only=False) for i in range(4))
-                each = last - first + 1
-                start = np.arange(each.sum()) + np.repeat(first - (np.cumsum(each) - each), each)
-                parts.append(
-                    (np.repeat(bucket, each), data.hashes(start, start + length).view(np.int64), start, np.repeat(still, each))
-                )
-            yield _flat(batch, ["doc_id", "version"], parts, ["bucket", "string", "start", "open"])
-
-    single = _by_text(_packed(docs), tables.put(places), "inner").mapInArrow(
-        strings, "doc_id long, version long, bucket long, string long, start long, open long"
+    covered = [tables.put(covered)]
+    tables.drop(found)
+
+    places = kinds.select("one.*", (F.col("n") == 1).alias("open")).groupBy("doc_id", "version")
+    places = tables.put(places.agg(F.collect_list(F.struct("at", "first", "last", "open")).alias("places")))
+    steps = tables.put(_steps(_by_text(_packed(docs), places, "inner"), length))
+    part = F.substring("ends", F.lit(STEP) - F.col("hi"), F.lit(STEP - 1) + F.col("hi") - F.col("lo"))
+    steps = steps.withColumn("part", part).drop("ends")
+    kind = F.xxhash64("lo", "hi", "part")
+    cores = steps.groupBy("core").agg(F.count("*").alias("n"), F.min(kind).alias("low"), F.max(kind).alias("high"))
+    cores = cores.where(F.col("n") > 1).select("core", (F.col("low") != F.col("high")).alias("mixed"))
+    steps = tables.put(steps.join(sent(tables.put(cores), 24), "core"))
+    run = ["doc_id", "version", (F.col("zero") - F.col("hi")).alias("first"), (F.col("zero") - F.col("lo")).alias("last")]
+    covered.append(steps.where("open AND NOT mixed").select(*run))
+    kinds = steps.where("mixed").groupBy("core", "lo", "hi", "part").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "zero", "open")).alias("one")
     )
-    single = tables.put(single.dropDuplicates(["doc_id", "version", "start"]))
-    twice = single.groupBy("bucket", "string").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("bucket", "string")
-    single = single.where(F.col("open") == 1).join(sent(tables.put(twice), 24), ["bucket", "string"])
-    start = F.col("start").cast("int")
-    covered = covered.unionByName(single.select("doc_id", "version", start.alias("first"), start.alias("last")))
+    kinds = tables.put(kinds)
+    several = kinds.where(F.col("n") > 1).select("core", "lo", "hi", "part")
+    covered.append(steps.where("open AND mixed").join(several, ["core", "lo", "hi", "part"]).select(*run))
+
+    strings = kinds.select("core", "n", "one.*", "hi", "part", F.explode(F.sequence("lo", "hi")).alias("k"))
+    rest = F.substring("part", F.col("hi") - F.col("k") + 1, F.lit(STEP - 1))
+    strings = strings.select("core", "k", rest.alias("rest"), "n", "open", "doc_id", "version", (F.col("zero") - F.col("k")).alias("first"))
+    twice = strings.groupBy("core", "k", "rest").agg(F.count("*").alias("times")).where(F.col("times") > 1)
+    twice = sent(tables.put(twice.select("core", "k", "rest")), 64)
+    single = strings.where("open AND n = 1").join(twice, ["core", "k", "rest"])
+    covered.append(single.select("doc_id", "version", "first", F.col("first").alias("last")))
+    covered = reduce(DataFrame.unionByName, covered)
     covered = covered.groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "last")).alias("covered"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
