@@ -59,14 +59,14 @@ def _are_similar(a: Column, b: Column, percent: int) -> Column:
 
 
 def _parities(shingles: DataFrame) -> DataFrame:
-    """row, the size of its set, and a parity sketch with 16 to 32 bits for each shingle."""
+    """row, the size of its set, and a parity sketch with 8 to 16 bits for each shingle."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sketches = [], []
             for items in batch.column("set"):
                 items = items.values.to_numpy().view(np.uint64)
-                bits = max(64, 16 << len(items).bit_length())
+                bits = max(64, 8 << len(items).bit_length())
                 odd = np.bincount((items % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
                 sizes.append(len(items))
                 sketches.append(np.packbits(odd.astype(np.uint8)).tobytes())
@@ -84,7 +84,7 @@ def _folded(sketch: bytes, size: int) -> np.ndarray:
     return out
 
 
-def pairs_to_compare(rows: pd.DataFrame, percent: int, rounds: int = 8) -> list[tuple[int, int]]:
+def pairs_to_compare(rows: pd.DataFrame, percent: int, rounds: int = 2) -> list[tuple[int, int]]:
     """Pairs of ``rows`` in different components that may be similar, at most ``rounds`` for each row.
 
     The Hamming distance of two parity sketches is never more than the number of
@@ -192,7 +192,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     members = members.select("key", "row", F.ceil(F.col("members") / part_rows).cast("int").alias("parts"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(pairs_to_compare(group, percent), columns=["x", "y"], dtype="int64")
+        found = pairs_to_compare(group.sort_values("row"), percent)
+        return pd.DataFrame(found, columns=["x", "y"], dtype="int64").assign(key=group["key"].iloc[0])
 
     links = apart = None
     while True:
@@ -212,9 +213,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
         rows = rows.withColumns({"i": F.least("side", "other"), "j": F.greatest("side", "other")})
         rows = rows.join(parities, "row").join(known, "row", "left")
         rows = rows.select("key", "i", "j", "row", "component", "side", "size", "sketch", "apart")
-        pairs = tables.put(rows.groupBy("key", "i", "j").applyInPandas(compare, "x long, y long").distinct())
+        found = tables.put(rows.groupBy("key", "i", "j").applyInPandas(compare, "x long, y long, key long"))
+        pairs = tables.put(found.select("x", "y").distinct())
         if pairs.isEmpty():
             break
+        # A block without such pairs has none later either: groups only grow together.
+        members = tables.put(members.join(sent(tables.put(found.select("key").distinct()), 16), "key"))
 
     sets = sets.join(groups.withColumnRenamed("row", "first"), "first", "left")
     sets = tables.put(sets.select(*same, F.coalesce("component", "first").alias("component")))
