@@ -139,7 +139,7 @@ def _mixed_blocks(tables: ScratchTables, members: DataFrame, groups: DataFrame)
     return members.join(sent(tables.put(mixed.where(F.col("c") != F.col("d")).select("key")), 16), "key")
 
 
-def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows: int = 300) -> DataFrame:
+def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows: int = 1_000) -> DataFrame:
     """The group of similar documents that each row of ``docs`` (doc_id, text) belongs to.
 
     Two documents are linked when the Jaccard similarity of their sets of
