@@ -52,7 +52,7 @@ def _word(word: str, any_case: bool = False) -> tuple[Step, ...]:
 _ASSIGNS = (
     Step(QUOTE, optional=True), Step(frozenset(b" "), True, True), Step(frozenset(b":=")),
     Step(frozenset(b" "), True, True), Step(QUOTE, optional=True),
-)
+)
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 #: Assigned values, cloud access keys and long hexadecimal strings, then keys with a prefix of their issuer.
