@@ -15,9 +15,9 @@ from brasa.llm.text import read_corpus
 
 WORDS = re.compile(r"[^\W\d_]+")
 #: Longest part of a word that is scored, then shorter ones.
-LONGEST = 5
+LONGEST = 4
 #: Words whose score a worker keeps.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 
 class LanguageModel(NamedTuple):
@@ -29,7 +29,7 @@ class LanguageModel(NamedTuple):
 
 
 def learn_languages(
-    docs: DataFrame, max_rows: int = 20_000, min_count: int = 3, max_words: int = 50_000, max_parts: int = 100_000
+    docs: DataFrame, max_rows: int = 10_000, min_count: int = 3, max_words: int = 50_000, max_parts: int = 100_000
 ) -> LanguageModel:
     """A model of the languages in column ``lang`` of ``docs`` (doc_id, text, lang).
 
@@ -85,15 +85,15 @@ class WordScores(dict):
         self[word] = row
         return row
 
-    def score(self, word: str) -> np.ndarray | float:
+    def score(self, word: str) -> list[float] | float:
         """Log frequency by language: of the word, or else the mean over its longest known parts."""
         known = self.model.words.get(word)
         if known is not None:
-            return np.array(known)
+            return known
         for size in range(min(LONGEST, len(word)), 0, -1):
             found = [p for i in range(len(word) - size + 1) if (p := self.model.parts.get(word[i : i + size]))]
             if found:
-                return np.mean(found, axis=0)
+                return [sum(by_language) / len(found) for by_language in zip(*found, strict=True)]
         return 0.0
 
     def language(self, text: str | None) -> tuple[str, float]:
