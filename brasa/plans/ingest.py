@@ -263,7 +263,7 @@ def account_resolve(spark: SparkSession, base: str) -> DataFrame:
     root = stage_root(spark, base)
     write_stage(unmatched, root, "unresolved_handles")
     bad = read_stage(spark, root, "unresolved_handles")
-    for row in bad.select("handle").limit(20).collect():
+    for row in bad.select("handle").toLocalIterator():
         log.error("watch-list handle names no account: %r", row["handle"])
     return matched
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from brasa.operators.graph import connected_components
 from brasa.plans import graphs as g
 from brasa.plans.incidents import latest_landings
 from brasa.plans.quality import mentions
@@ -117,3 +118,10 @@ def test_near_duplicate_pairs_bounds(spark, sf01):
         assert int(k[0]) < int(k[1])
         assert truth[k] >= 0.6
         assert abs(truth[k] - j) <= 0.1
+
+
+def test_components_of_a_long_path(spark):
+    path = [0, *range(149, 0, -1)]
+    edges = spark.createDataFrame(list(zip(path, path[1:], strict=False)), "src long, dst long")
+    found = connected_components(edges, max_rounds=30).collect()
+    assert len(found) == 150 and {r.component for r in found} == {0}
