@@ -2,8 +2,8 @@
 
 Each round is a few joins and aggregations over the vertex and edge tables,
 written once as a table in the shared folder together with what the driver
-needs to decide whether to stop (how many labels changed, how far the ranks
-moved), which is then read back as one number. The stored table also cuts the
+needs to decide whether to stop (whether all links lead to a root, how far the
+ranks moved), which is then read back as one value. The stored table also cuts the
 lineage, so a lost executor recomputes one round, not all of them.
 """
 
@@ -40,6 +40,15 @@ def _star(tables: ScratchTables, pairs: DataFrame, large: bool) -> DataFrame:
     return stored
 
 
+def _settled(pairs: DataFrame) -> bool:
+    """Whether ``pairs`` (a, b) link every vertex to one other, which is itself linked to none."""
+    ends = pairs.select(F.col("a").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        pairs.select(F.col("b").alias("v"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    ends = ends.groupBy("v").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where(F.col("up") + F.col("down") > 1).where(F.col("up") > 0).isEmpty()
+
+
 def connected_components(
     edges: DataFrame,
     vertices: DataFrame | None = None,
@@ -59,18 +68,16 @@ def connected_components(
     tables = ScratchTables(edges.sparkSession, "components")
     a, b = F.col(src), F.col(dst)
     own = tables.put(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
-    pairs, seen = own.where(F.col("a") != F.col("b")), None
+    pairs, first = own.where(F.col("a") != F.col("b")), True
     for _ in range(max_rounds):
         far = _star(tables, pairs, large=True)
         near = _star(tables, far, large=False)
         tables.drop(far)
-        if seen is not None:
+        if not first:
             tables.drop(pairs)
-        pairs = near
-        state = near.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        pairs, first = near, False
+        if _settled(pairs):
             break
-        seen = state
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     ends = own.select(F.col("a").alias("v")).unionByName(own.select(F.col("b").alias("v")))
