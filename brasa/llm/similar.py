@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -112,6 +112,8 @@ def pairs_to_compare(rows: pd.DataFrame, percent: int, rounds: int = 2) -> list[
 
     out = []
     for _ in range(rounds):
+        if not left:
+            break
         above = {c: c for c in component}
         later = []
         for i, j in left:
@@ -158,8 +160,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     large groups of copies with one comparison for each copy. Only blocks whose
     members are then in different groups are compared further, in parts of
     ``part_rows`` members against each other. Their parity sketches tell which pairs
-    are worth an exact comparison; a few for each member are made at a time, until
-    no pair is left that could join two groups.
+    are worth an exact comparison; a few for each member are made at first, eight
+    times as many each time after, until no pair is left that could join two groups.
     """
     tables = ScratchTables(docs.sparkSession, "similar")
     sketches = tables.put(_sketches(docs, words, percent))
@@ -191,11 +193,15 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     parities = tables.put(_parities(shingles))
     members = members.select("key", "row", F.ceil(F.col("members") / part_rows).cast("int").alias("parts"))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        found = pairs_to_compare(group.sort_values("row"), percent)
-        return pd.DataFrame(found, columns=["x", "y"], dtype="int64").assign(key=group["key"].iloc[0])
+    def comparisons(rounds: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def compare(group: pd.DataFrame) -> pd.DataFrame:
+            found = pairs_to_compare(group.sort_values("row"), percent, rounds)
+            return pd.DataFrame(found, columns=["x", "y"], dtype="int64").assign(key=group["key"].iloc[0])
+
+        return compare
 
-    links = apart = None
+    links = apart = groups = None
+    rounds = 2
     while True:
         compared = pairs.join(shingles.select(F.col("row").alias("x"), F.col("set").alias("x_set")), "x")
         compared = compared.join(shingles.select(F.col("row").alias("y"), F.col("set").alias("y_set")), "y")
@@ -204,7 +210,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
         found, failed = compared.where("linked").select("x", "y"), compared.where("NOT linked").select("x", "y")
         links = found if links is None else links.unionByName(found)
         apart = failed if apart is None else apart.unionByName(failed)
-        groups = tables.put(connected_components(links, src="x", dst="y", vertex="row"))
+        if groups is None or not found.isEmpty():
+            groups = tables.put(connected_components(links, src="x", dst="y", vertex="row"))
 
         both = apart.unionByName(apart.select(F.col("y").alias("x"), F.col("x").alias("y")))
         known = both.groupBy(F.col("x").alias("row")).agg(F.collect_set("y").alias("apart"))
@@ -213,10 +220,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
         rows = rows.withColumns({"i": F.least("side", "other"), "j": F.greatest("side", "other")})
         rows = rows.join(parities, "row").join(known, "row", "left")
         rows = rows.select("key", "i", "j", "row", "component", "side", "size", "sketch", "apart")
-        found = tables.put(rows.groupBy("key", "i", "j").applyInPandas(compare, "x long, y long, key long"))
+        found = tables.put(rows.groupBy("key", "i", "j").applyInPandas(comparisons(rounds), "x long, y long, key long"))
         pairs = tables.put(found.select("x", "y").distinct())
         if pairs.isEmpty():
             break
+        rounds *= 8
         # A block without such pairs has none later either: groups only grow together.
         members = tables.put(members.join(sent(tables.put(found.select("key").distinct()), 16), "key"))
 
