@@ -19,6 +19,7 @@ from brasa.plans.incidents import curated_incidents, latest_landings
 from brasa.plans.pipeline import (
     LATEST_LANDING_CTE,
     LATEST_ORIGINALS_CTE,
+    ORIGINALS_LATEST_CTE,
     ORIGINAL_FILTER_SQL,
     POSTS_NORMALIZED_CTE,
     WITH_CURATED_SQL,
@@ -303,7 +304,7 @@ def co_dispatch_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 FIRST_ALARM_SQL = (
-    f"WITH {LATEST_ORIGINALS_CTE}, f AS (SELECT *, {instant_sql('created_at')} AS t, "
+    f"WITH {ORIGINALS_LATEST_CTE}, f AS (SELECT *, {instant_sql('created_at')} AS t, "
     "try_cast(tweet_id AS DECIMAL(38,0)) AS num FROM latest_n WHERE fecha IS NOT NULL AND ubicacion IS NOT NULL) "
     "SELECT fecha, ubicacion, arg_min_null(tweet_id, (t, num, tweet_id)) AS tweet_id, "
     "arg_min_null(created_at, (t, num, tweet_id)) AS created_at, arg_min_null(username, (t, num, tweet_id)) AS username, "
@@ -341,7 +342,7 @@ INCIDENT_EPISODES_SQL = (
 def incident_episodes(spark: SparkSession, base: str, gap: dt.timedelta = dt.timedelta(hours=2)) -> DataFrame:
     """An account's successive original posts about one location, split into episodes
     wherever the quiet gap exceeds ``gap``."""
-    posts = latest_landings(spark, base).select(
+    posts = latest_landings(spark, base, originals_first=False).select(
         "username", "ubicacion", "tipo_incidente", "tweet_id", parse_instant(F.col("created_at")).alias("t")
     ).where(F.col("username").isNotNull() & F.col("ubicacion").isNotNull() & F.col("t").isNotNull())
     return episodes(posts, ["username", "ubicacion"], "t", gap, first_value="tipo_incidente")

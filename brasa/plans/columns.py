@@ -264,6 +264,6 @@ def ingest_lineage(spark: SparkSession, base: str) -> DataFrame:
 
 def union_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Raw posts from both landing paths (the posts table and freshly ingested pages),
-    concatenated by column name with duplicates kept."""
+    each with its local date, concatenated by column name with duplicates kept."""
     pages = ingest(read_table(spark, base, "responses"), read_table(spark, base, "profiles"))
-    return union_batches(_posts(spark, base), pages)
+    return union_batches(ensure_date(_posts(spark, base)), pages)

@@ -16,7 +16,7 @@ from brasa.plans.pipeline import (
     curate_posts,
     normalize,
 )
-from brasa.schemas import CURATED, CURATED_COLUMNS
+from brasa.schemas import CURATED, CURATED_COLUMNS, POSTS
 from brasa.sources.stages import read_stage, write_stage
 from brasa.sources.tables import read_table
 
@@ -104,6 +104,15 @@ def newest_first(spark: SparkSession, base: str) -> DataFrame:
     return curated_incidents(spark, base).orderBy(*newest_first_order())
 
 
+def stage_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """The raw posts stored as a delimited-text stage (replaced) and read back unchanged."""
+    root = stage_root(spark, base)
+    write_stage(read_table(spark, base, "posts"), root, "posts_csv", fmt="csv")
+    return read_stage(spark, root, "posts_csv", fmt="csv", schema=POSTS)
+
+
+STAGE_ROUND_TRIP_SQL = "SELECT * FROM posts"
+
 ORIGINAL_POSTS_SQL = "SELECT * FROM posts WHERE kind IS NULL OR kind NOT IN ('retweets', 'replies')"
 
 
@@ -153,12 +162,18 @@ CURATED_COLUMNS_SQL = (
 )
 
 
-def latest_landings(spark: SparkSession, base: str) -> DataFrame:
-    """Original posts, one per id (latest landing), with every normalized field and the raw columns."""
+def latest_landings(spark: SparkSession, base: str, originals_first: bool = True) -> DataFrame:
+    """Original posts, one per id (latest landing), with every normalized field and the raw columns.
+
+    Landings of one post can differ in kind. Reposts and replies are dropped before the
+    latest landing is chosen; with ``originals_first=False`` after, which loses a post
+    whose latest landing is one.
+    """
     from brasa.plans.pipeline import with_incident_fields
     from brasa.functions.text import clean_text
     from brasa.operators.columns import ensure_date
 
-    posts = original_posts(latest_landing(read_table(spark, base, "posts")))
+    posts = read_table(spark, base, "posts")
+    posts = latest_landing(original_posts(posts)) if originals_first else original_posts(latest_landing(posts))
     dated = ensure_date(posts)
     return with_incident_fields(dated.withColumn("text_clean", clean_text(F.col("text"))))

@@ -162,16 +162,17 @@ def page_consistency(spark: SparkSession, base: str) -> DataFrame:
     missing = F.filter(
         data, lambda p: ~F.coalesce(F.exists(users, lambda u: u["id"] == p["author_id"]), F.lit(False))
     )
-    # Identical bodies are counted by hashing the full text; the body itself is the group key.
-    copies = F.count(F.lit(1)).over(Window.partitionBy("body"))
-    return pages.select(
+    # Counted before the join, so that the many empty pages, which share one body, never meet in one task.
+    pages = pages.withColumn("_body", F.sha2("body", 256))
+    copies = pages.groupBy("_body").agg(F.count("*").alias("copies"))
+    return pages.join(copies, "_body").select(
         "response_id",
         "source_username",
         size0(data).alias("posts"),
         F.col("page.meta.result_count").alias("declared"),
         size0(users).alias("authors_listed"),
         size0(missing).alias("missing_authors"),
-        copies.alias("copies"),
+        "copies",
     )
 
 
@@ -288,9 +289,8 @@ def posts_per_account(spark: SparkSession, base: str) -> DataFrame:
         .groupBy(handle_form(F.col("handle")).alias("account"))
         .agg(F.max("max_results").alias("max_results"))
     )
-    posts = read_table(spark, base, "posts").groupBy(
-        handle_form(F.col("source_username")).alias("account"), "tweet_id"
-    ).agg(F.min("created_at").alias("created_at"))
+    posts = read_table(spark, base, "posts").withColumn("account", handle_form(F.col("source_username")))
+    posts = posts.join(limits, "account", "left_semi").groupBy("account", "tweet_id").agg(F.min("created_at").alias("created_at"))
     ranked = latest_per_account(posts, limits)
     return ranked.select("account", "tweet_id", "created_at", "rank")
 

@@ -20,7 +20,6 @@ from brasa.operators.dedup import deduplicate
 from brasa.operators.posts import original_posts
 from brasa.rules import DEFAULT_RULES, Rules
 
-CONTENT_KEY = ("fecha", "username", "text_clean")
 
 
 def with_incident_fields(df: DataFrame, text_clean: str = "text_clean", rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -201,6 +200,12 @@ LATEST_ORIGINALS_CTE = (
     f"{LATEST_LANDING_CTE}, latest_n AS ({incident_fields_sql('(SELECT * FROM latest WHERE ' + ORIGINAL_FILTER_SQL + ')')})"
 )
 
+# The same with reposts and replies dropped before the latest landing is chosen.
+ORIGINALS_LATEST_CTE = (
+    LATEST_LANDING_CTE.replace("FROM posts)", f"FROM posts WHERE {ORIGINAL_FILTER_SQL})")
+    + f", latest_n AS ({incident_fields_sql('latest')})"
+)
+
 
 def instant_sql(created_at: str) -> str:
     """An ISO-8601 instant string as TIMESTAMPTZ in DuckDB SQL; NULL when it does not parse."""

@@ -55,7 +55,6 @@ TIMELINE_BODY = _schema(
 )
 
 CURATED_COLUMNS = [f.name for f in CURATED.fields]
-POSTS_COLUMNS = [f.name for f in POSTS.fields]
 
 TABLE_SCHEMAS = {
     "profiles": PROFILES,

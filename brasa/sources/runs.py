@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brasa.schemas import CURATED_COLUMNS, RUNS
+from brasa.sources.tables import present_fields
 
 LATEST = ("latest", "")
 
@@ -29,7 +30,7 @@ class RunExistsError(RuntimeError):
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """A snapshot store folder (``run_ts=<label>`` partitions), labels kept as text."""
-    return spark.read.schema(RUNS).parquet(path)
+    return spark.read.schema(present_fields(spark, path, RUNS)).parquet(path)
 
 
 def run_labels(store: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brasa.sources.csv_export import CSV_OPTIONS, CSV_READ_OPTIONS
+
 
 class MissingStageError(RuntimeError):
     """The upstream stage has not been written yet."""
@@ -29,7 +31,7 @@ def write_stage(df: DataFrame, base: str, stage: str, fmt: str = "parquet", run_
     else:
         writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     writer.format(fmt).save(path)
     return path
 
@@ -46,7 +48,7 @@ def read_stage(
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("multiLine", True)
+        reader = reader.options(**CSV_READ_OPTIONS)
     try:
         return reader.load(stage_path(base, stage))
     except AnalysisException as exc:

@@ -16,7 +16,7 @@ from brasa.functions.dates import local_date
 from brasa.functions.text import single_line
 from brasa.operators.joins import broadcast_if_small
 from brasa.rules import LOCAL_TIME_ZONE
-from brasa.schemas import RAW, TIMELINE_BODY
+from brasa.schemas import TIMELINE_BODY
 
 REASON_STATUS = "status"
 REASON_INVALID_JSON = "invalid_json"
@@ -27,8 +27,18 @@ class ResponseError(RuntimeError):
 
 
 def failure_reason(status: Column, body: Column) -> Column:
-    """'status' for a non-200 status, 'invalid_json' when the body is not a JSON object, else NULL."""
-    is_object = F.json_object_keys(body).isNotNull()
+    """'status' for a non-200 status, 'invalid_json' when the body is not a JSON object, else NULL.
+
+    The lenient parsers stop after the first value, so the body is also read as the only
+    element of an array: text after the object, a second object and single quotes are
+    invalid. So is an object that repeats a key, as its value would be ambiguous.
+    """
+    alone = F.concat(F.lit("["), body, F.lit("]"))
+    is_object = (
+        F.json_object_keys(body).isNotNull()
+        & F.coalesce(F.json_array_length(alone) == 1, F.lit(False))
+        & F.try_parse_json(alone).isNotNull()
+    )
     return (
         F.when(F.coalesce(status != 200, F.lit(True)), F.lit(REASON_STATUS))
         .when(body.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit(REASON_INVALID_JSON))
@@ -147,6 +157,3 @@ def ingest(
         F.col("source_username"),
         local_date(F.col("post.created_at"), tz).alias("fecha"),
     )
-
-
-RAW_COLUMNS = [f.name for f in RAW.fields]

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from brasa.plans import approx as ap
-from brasa.plans.pipeline import WITH_CURATED_SQL, LATEST_ORIGINALS_CTE
+from brasa.plans.pipeline import WITH_CURATED_SQL, ORIGINALS_LATEST_CTE
 from brasa.plans.quality import INGEST_LATENCY_BY_ACCOUNT_SQL
 from tests.conftest import duck
 
@@ -56,7 +56,7 @@ def test_top_locations_bounds(spark, sf01):
 
 def test_review_sample_is_balanced_and_reproducible(spark, sf01):
     typed = dict(duck(sf01).sql(
-        f"WITH {LATEST_ORIGINALS_CTE} SELECT tweet_id, tipo_incidente FROM latest_n"
+        f"WITH {ORIGINALS_LATEST_CTE} SELECT tweet_id, tipo_incidente FROM latest_n"
     ).fetchall())
     sizes = Counter(typed.values())
     s1 = ap.review_sample(spark, sf01, m=50, seed=3).collect()

@@ -35,6 +35,11 @@ def test_matches_sql(spark, name, sql, sf):
     assert_same(getattr(co, name)(spark, base), base, sql)
 
 
+def test_posts_of_both_paths_have_dates(spark, sf01):
+    dated = co.union_accounts(spark, sf01).where("created_at IS NOT NULL AND fecha IS NULL")
+    assert dated.where("try_cast(created_at AS timestamp) IS NOT NULL").isEmpty()
+
+
 def test_unsql_column_jobs_run(spark, sf01):
     for fn in (co.conform_schema, co.ingest_lineage, co.union_accounts):
         assert fn(spark, sf01).count() > 0

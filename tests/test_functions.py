@@ -170,10 +170,14 @@ def test_response_failures(spark):
         (3, "a", 200, "{}"),
         (4, "a", 429, '{"title": "Too Many Requests"}'),
         (5, "a", 200, None),
+        (6, "a", 200, "{} more"),
+        (7, "a", 200, "{}{}"),
+        (8, "a", 200, "{'data': []}"),
+        (9, "a", 200, "{}, {}"),
     ]
     df = spark.createDataFrame(rows, "response_id long, source_username string, status int, body string")
     bad = {r.response_id: r.reason for r in check_responses(df).collect()}
-    assert bad == {2: "invalid_json", 4: "status", 5: "invalid_json"}
+    assert bad == {2: "invalid_json", 4: "status", 5: "invalid_json", **dict.fromkeys(range(6, 10), "invalid_json")}
     with pytest.raises(ResponseError, match="HTTP"):
         check_responses(df, on_error="fail")
     profiles = spark.createDataFrame([("7", "A", "Cuenta A", True)], "id string, username string, name string, verified boolean")
@@ -185,7 +189,7 @@ def test_stage_round_trip_and_missing_stage(spark):
     root = tempfile.mkdtemp(prefix="stages-")
     with pytest.raises(MissingStageError, match="normalized"):
         read_stage(spark, root, "normalized")
-    df = spark.createDataFrame([("a,b", None), ("", "x")], "a string, b string")
+    df = spark.createDataFrame([("a,b", None), ("", "x"), (None, ' "q"\r\n\t\\ '), ("NULL", "\r"), ("nan", "\n")], "a string, b string")
     write_stage(df, root, "t", fmt="csv")
     back = read_stage(spark, root, "t", fmt="csv", schema=StructType([StructField("a", StringType()), StructField("b", StringType())]))
-    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str) or back.count() == 2
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)

@@ -60,3 +60,13 @@ def test_laws_partitioning_zone_and_row_count(spark, sf01):
     from brasa.plans.pipeline import normalize
 
     assert normalize(posts).count() == posts.count()
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_stage_round_trip(spark, sf):
+    assert_same(inc.stage_round_trip(spark, data_dir(sf)), data_dir(sf), inc.STAGE_ROUND_TRIP_SQL)
+
+
+def test_latest_landings_hold_every_original_post(spark):
+    ids = "SELECT DISTINCT tweet_id FROM posts WHERE kind IS NULL OR kind NOT IN ('retweets', 'replies')"
+    assert_same(inc.latest_landings(spark, data_dir("odd")).select("tweet_id"), data_dir("odd"), ids)

@@ -53,6 +53,14 @@ def test_export_names_all_missing_columns(spark, sf01):
     assert not os.path.exists(target)
 
 
+def test_export_names_columns_that_the_files_lack(spark, sf001):
+    base = tempfile.mkdtemp(prefix="runs-")
+    read_table(spark, sf001, "runs").drop("texto", "unidades").write.parquet(base + "/runs.parquet")
+    with pytest.raises(ValueError, match="unidades, texto"):
+        sn.warehouse_export_latest(spark, base, target=base + "/t")
+    assert not os.path.exists(base + "/t")
+
+
 def test_export_appends_again_on_rerun(spark, sf01):
     store = read_table(spark, sf01, "runs")
     target = tempfile.mkdtemp(prefix="wh-") + "/t"
