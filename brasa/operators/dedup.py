@@ -31,11 +31,6 @@ def latest_landing(df: DataFrame, key: str = "tweet_id") -> DataFrame:
     return keep_first(df, [key], [F.col("ingest_ts").desc_nulls_last(), F.col("text").desc_nulls_last()])
 
 
-def first_landing(df: DataFrame, key: str = "tweet_id") -> DataFrame:
-    """One row per post id: least ``ingest_ts``; ties to the greatest ``text`` (NULL lowest)."""
-    return keep_first(df, [key], [F.col("ingest_ts").asc_nulls_last(), F.col("text").desc_nulls_last()])
-
-
 def dedup_keys(df: DataFrame, keep: Sequence[str] | None = None) -> list[str]:
     """Id columns present (all of them, as one composite key); else content columns present."""
     if keep is not None:

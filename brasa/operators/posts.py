@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brasa.functions.dates import parse_instant
-from brasa.operators.joins import broadcast_if_small
 
 REPOST_KINDS = ("retweets", "replies")
 
@@ -27,8 +26,7 @@ def tweet_number(tweet_id: Column) -> Column:
 def latest_per_account(df: DataFrame, limits: DataFrame, account: str = "account") -> DataFrame:
     """At most ``max_results`` newest posts per account, ranked from 1.
 
-    ``limits`` (one row per account with its ``max_results``, a small table whose
-    size is checked before it is broadcast) is joined on ``account``. Newest is by
+    ``limits`` (one row per account with its ``max_results``) is joined on ``account``. Newest is by
     ``created_at`` as an instant (unparsable last), ties to the larger id. The
     largest limit is read once and used as a literal bound on the rank, which lets
     Spark keep only that many rows per account in every task before the shuffle,
@@ -40,7 +38,7 @@ def latest_per_account(df: DataFrame, limits: DataFrame, account: str = "account
         tweet_number(F.col("tweet_id")).desc_nulls_last(),
         F.col("tweet_id").desc(),
     )
-    joined = df.join(broadcast_if_small(limits), account)
+    joined = df.join(limits, account)
     ranked = joined.withColumn("rank", F.row_number().over(w).cast("long"))
     return ranked.where(F.col("rank") <= F.lit(bound)).where(F.col("rank") <= F.col("max_results")).drop("max_results")
 

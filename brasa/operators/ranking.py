@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brasa.scratch import ScratchTables
 from brasa.session import shared_dir
 
 CURATED_TIE_COLUMNS = ("username", "tipo_incidente", "ubicacion", "unidades", "texto")
@@ -29,6 +30,22 @@ def top_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
+def newest_rows(df: DataFrame, n: int, order: Sequence[Column], date_col: str = "fecha") -> DataFrame:
+    """The first ``n`` rows in ``order``, which starts with the newest date; for an ``n`` too large for one task.
+
+    Counts per date tell which dates the first ``n`` rows lie in; only rows of those
+    dates are sorted and numbered, spread over many tasks.
+    """
+    stored = ScratchTables(df.sparkSession, "newest").put(df)
+    newer = Window.orderBy(F.col("_date").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    dates = stored.groupBy(F.col(date_col).alias("_date")).agg(F.count("*").alias("_rows"))
+    dates = dates.withColumn("_newer", F.coalesce(F.sum("_rows").over(newer), F.lit(0)))
+    needed = dates.where(F.col("_newer") < n).select("_date")
+    # One row per calendar date.
+    rows = stored.join(F.broadcast(needed), F.col(date_col).eqNullSafe(F.col("_date")), "left_semi")
+    return number_rows(rows, order, name="_n").where(F.col("_n") <= n).orderBy("_n").drop("_n")
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "n", small: bool = False) -> DataFrame:
     """Numbers rows 1, 2, ... without gaps in ``order`` (which must be total).
 

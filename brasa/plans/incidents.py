@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brasa.operators.dedup import latest_landing
 from brasa.operators.posts import original_posts
-from brasa.operators.ranking import newest_first_order, number_rows, top_rows
+from brasa.operators.ranking import newest_first_order, newest_rows, number_rows, top_rows
 from brasa.plans.common import stage_root
 from brasa.plans.pipeline import (
     CURATED_INCIDENTS_SQL,
@@ -75,7 +75,7 @@ ROW_CAP_SQL = (
 
 def row_cap(spark: SparkSession, base: str, limit: int = 100_000) -> DataFrame:
     """The curated table cut to its newest ``limit`` rows, for size-bounded consumers."""
-    return top_rows(curated_incidents(spark, base), limit, newest_first_order()).select(*CURATED_COLUMNS)
+    return newest_rows(curated_incidents(spark, base), limit, newest_first_order()).select(*CURATED_COLUMNS)
 
 
 NUMBER_ROWS_SQL = (

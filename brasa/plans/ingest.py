@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brasa.functions.handles import handle_form
-from brasa.operators.joins import broadcast_if_small
 from brasa.operators.posts import latest_per_account
 from brasa.plans.common import stage_root
 from brasa.plans.pipeline import (
@@ -248,7 +247,7 @@ ACCOUNT_RESOLVE_SQL = (
 def resolve_accounts(watchlist: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Watch-list rows matched to profiles by handle form, and the rows matching none."""
     forms = watchlist.withColumn("_form", handle_form(F.col("handle")))
-    prof = broadcast_if_small(profiles.withColumn("_handle", F.lower("username")))
+    prof = profiles.withColumn("_handle", F.lower("username"))
     cond = forms["_form"] == prof["_handle"]
     matched = forms.join(prof, cond, "inner").select(
         "handle", "id", prof["username"], "name", "verified", "max_results", "active"

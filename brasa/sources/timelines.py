@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from brasa.functions.dates import local_date
 from brasa.functions.text import single_line
-from brasa.operators.joins import broadcast_if_small
 from brasa.rules import LOCAL_TIME_ZONE
 from brasa.schemas import TIMELINE_BODY
 
@@ -91,8 +90,7 @@ def author_entry(users: Column, author_id: Column) -> Column:
 def with_requested_profile(df: DataFrame, profiles: DataFrame) -> DataFrame:
     """Adds ``_profile``: the profile whose username equals ``source_username`` ignoring case.
 
-    Joined per response (before the posts are exploded), against a profile table
-    whose size is checked before it is broadcast.
+    Joined per response, before the posts are exploded.
     """
     prof = profiles.select(
         F.lower("username").alias("_handle"),
@@ -100,7 +98,7 @@ def with_requested_profile(df: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     # Usernames are unique ignoring case; keep one profile per handle all the same.
     prof = prof.groupBy("_handle").agg(F.min_by("_profile", F.col("_profile.id")).alias("_profile"))
-    joined = df.join(broadcast_if_small(prof), F.lower(df["source_username"]) == F.col("_handle"), "left")
+    joined = df.join(prof, F.lower(df["source_username"]) == F.col("_handle"), "left")
     return joined.drop("_handle")
 
 

@@ -35,6 +35,12 @@ def test_row_cap_small_limit_keeps_newest(spark, sf01):
     assert capped == first
 
 
+def test_newest_first_is_in_order(spark, sf01):
+    rows = inc.newest_first(spark, sf01).collect()
+    key = [(r.fecha is None, -r.fecha.toordinal() if r.fecha else 0, r.username is None, r.username or "") for r in rows]
+    assert rows and key == sorted(key)
+
+
 def test_dedup_variants(spark, sf01):
     assert_same(inc.dedup_by_id(spark, sf01), sf01, inc.DEDUP_BY_ID_SQL)
     assert_same(inc.original_posts_query(spark, sf01), sf01, inc.ORIGINAL_POSTS_SQL)

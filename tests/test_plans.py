@@ -33,7 +33,7 @@ def test_run_filter_reaches_the_scan(spark, sf01):
     assert "PushedFilters: [IsNotNull(run_ts), EqualTo(run_ts,10)]" in plan
 
 
-def test_ingest_broadcasts_the_checked_profiles(spark, sf01):
+def test_ingest_broadcasts_the_small_profiles(spark, sf01):
     plan = plan_of(ingest(read_table(spark, sf01, "responses"), read_table(spark, sf01, "profiles"), "x"))
     assert "BroadcastHashJoin" in plan
     assert "EvalPython" not in plan
