@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +83,7 @@ def _folded(sketch: bytes, size: int) -> np.ndarray:
     return out
 
 
-def pairs_to_compare(rows: pd.DataFrame, percent: int, rounds: int = 2) -> list[tuple[int, int]]:
+def pairs_to_compare(rows: pa.Table, percent: int, rounds: int = 2) -> list[tuple[int, int]]:
     """Pairs of ``rows`` in different components that may be similar, at most ``rounds`` for each row.
 
     The Hamming distance of two parity sketches is never more than the number of
@@ -93,22 +92,26 @@ def pairs_to_compare(rows: pd.DataFrame, percent: int, rounds: int = 2) -> list[
     all components that they could join. With two sides only rows of different sides
     are paired; pairs that were compared before (``apart``) are left out.
     """
-    shortest = min(map(len, rows["sketch"]))
-    sketches = np.stack([_folded(s, shortest) for s in rows["sketch"]]).view(np.uint64)
     ids, sides, sizes, component = (rows[c].to_numpy() for c in ("row", "side", "size", "component"))
+    if (component == component[0]).all():
+        return []
+    order = np.argsort(ids)
+    ids, sides, sizes, component = ids[order], sides[order], sizes[order], component[order]
+    found, apart = rows["sketch"].to_pylist(), rows["apart"].to_pylist()
+    shortest = min(map(len, found))
+    sketches = np.stack([_folded(found[i], shortest) for i in order]).view(np.uint64)
     two_sided = sides.min() != sides.max()
-    place = {r: i for i, r in enumerate(ids)}
+    place = {r: i for i, r in enumerate(ids.tolist())}
     left = []
-    for i in range(len(ids)):
-        distance = np.bitwise_count(sketches[i + 1 :] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        near = distance * (100 + percent) <= (100 - percent) * (sizes[i + 1 :] + sizes[i])
-        near &= component[i + 1 :] != component[i]
+    for i, known in enumerate(apart[k] for k in order[:-1]):
+        near = component[i + 1 :] != component[i]
         if two_sided:
             near &= sides[i + 1 :] != sides[i]
-        if rows["apart"].iloc[i] is not None:
-            known = [place[r] - i - 1 for r in rows["apart"].iloc[i] if place.get(r, -1) > i]
-            near[known] = False
-        left += [(i, int(j)) for j in np.flatnonzero(near) + i + 1]
+        near[[place[r] - i - 1 for r in known or () if place.get(r, -1) > i]] = False
+        others = np.flatnonzero(near) + i + 1
+        distance = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        others = others[distance * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[i])]
+        left += [(i, j) for j in others.tolist()]
 
     out = []
     for _ in range(rounds):
@@ -193,10 +196,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     parities = tables.put(_parities(shingles))
     members = members.select("key", "row", F.ceil(F.col("members") / part_rows).cast("int").alias("parts"))
 
-    def comparisons(rounds: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-        def compare(group: pd.DataFrame) -> pd.DataFrame:
-            found = pairs_to_compare(group.sort_values("row"), percent, rounds)
-            return pd.DataFrame(found, columns=["x", "y"], dtype="int64").assign(key=group["key"].iloc[0])
+    def comparisons(rounds: int) -> Callable[[pa.Table], pa.Table]:
+        def compare(group: pa.Table) -> pa.Table:
+            found = np.array(pairs_to_compare(group, percent, rounds), np.int64).reshape(-1, 2)
+            key = np.full(len(found), group["key"][0].as_py(), np.int64)
+            return pa.table({"x": found[:, 0], "y": found[:, 1], "key": key})
 
         return compare
 
@@ -220,7 +224,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
         rows = rows.withColumns({"i": F.least("side", "other"), "j": F.greatest("side", "other")})
         rows = rows.join(parities, "row").join(known, "row", "left")
         rows = rows.select("key", "i", "j", "row", "component", "side", "size", "sketch", "apart")
-        found = tables.put(rows.groupBy("key", "i", "j").applyInPandas(comparisons(rounds), "x long, y long, key long"))
+        found = tables.put(rows.groupBy("key", "i", "j").applyInArrow(comparisons(rounds), "x long, y long, key long"))
         pairs = tables.put(found.select("x", "y").distinct())
         if pairs.isEmpty():
             break
