@@ -164,7 +164,8 @@ HOURLY_PATTERN_SQL = (
 
 def hourly_pattern(spark: SparkSession, base: str) -> DataFrame:
     """Original posts (latest landing per id) per local hour of day and incident type."""
-    posts = original_posts(latest_landing(read_table(spark, base, "posts")))
+    posts = read_table(spark, base, "posts").select("tweet_id", "ingest_ts", "text", "created_at", "kind")
+    posts = original_posts(latest_landing(posts))
     typed = posts.select(
         local_hour(F.col("created_at")).alias("hour"),
         classify(strip_dispatch_prefix(clean_text(F.col("text")))).alias("tipo_incidente"),

@@ -162,18 +162,22 @@ CURATED_COLUMNS_SQL = (
 )
 
 
-def latest_landings(spark: SparkSession, base: str, originals_first: bool = True) -> DataFrame:
+def latest_landings(
+    spark: SparkSession, base: str, originals_first: bool = True, only: DataFrame | None = None
+) -> DataFrame:
     """Original posts, one per id (latest landing), with every normalized field and the raw columns.
 
     Landings of one post can differ in kind. Reposts and replies are dropped before the
     latest landing is chosen; with ``originals_first=False`` after, which loses a post
-    whose latest landing is one.
+    whose latest landing is one. ``only`` (tweet_id) names the posts wanted, if not all.
     """
     from brasa.plans.pipeline import with_incident_fields
     from brasa.functions.text import clean_text
     from brasa.operators.columns import ensure_date
 
     posts = read_table(spark, base, "posts")
+    if only is not None:
+        posts = posts.join(only, "tweet_id", "left_semi")
     posts = latest_landing(original_posts(posts)) if originals_first else original_posts(latest_landing(posts))
     dated = ensure_date(posts)
     return with_incident_fields(dated.withColumn("text_clean", clean_text(F.col("text"))))

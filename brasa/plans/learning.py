@@ -21,28 +21,28 @@ def holdout(tweet_id) -> object:
     return F.coalesce((tweet_number(tweet_id) % 5) == 0, F.lit(False))
 
 
-def labelled_posts(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """(featured original posts, one per id; their review labels with a hold-out flag)."""
-    posts = classifier_features(latest_landings(spark, base).select("tweet_id", "text_clean", "tipo_incidente"))
-    labels = review_labels(read_table(spark, base, "reviews")).select(
-        "tweet_id", F.col("reviewed").alias("label"), holdout(F.col("tweet_id")).alias("holdout")
-    )
-    return posts, labels
+def featured_posts(spark: SparkSession, base: str, only: DataFrame | None = None) -> DataFrame:
+    """Original posts with their features, one per id; of those named in ``only`` (tweet_id), if given."""
+    posts = latest_landings(spark, base, only=only).select("tweet_id", "text_clean", "tipo_incidente")
+    return classifier_features(posts)
+
+
+def labelled_posts(spark: SparkSession, base: str, held_out: bool) -> DataFrame:
+    """Featured original posts with their review label, in the hold-out or outside it."""
+    reviews = review_labels(read_table(spark, base, "reviews")).where(holdout(F.col("tweet_id")) == held_out)
+    labels = reviews.select("tweet_id", F.col("reviewed").alias("label"))
+    return featured_posts(spark, base, only=labels.select("tweet_id")).join(labels, "tweet_id")
 
 
 def learn_incident_type(spark: SparkSession, base: str) -> DataFrame:
     """Labels every original post with a model fitted on reviewed posts outside the hold-out."""
-    posts, labels = labelled_posts(spark, base)
-    train = posts.join(labels.where(~F.col("holdout")), "tweet_id")
-    model = fit_classifier(train)
-    return predict(model, posts).select("tweet_id", "predicted", "confidence")
+    model = fit_classifier(labelled_posts(spark, base, held_out=False))
+    return predict(model, featured_posts(spark, base)).select("tweet_id", "predicted", "confidence")
 
 
 def holdout_accuracy(spark: SparkSession, base: str, predictions: DataFrame) -> dict[str, float]:
     """Share of hold-out posts where the model and the keyword rules agree with the review."""
-    posts, labels = labelled_posts(spark, base)
-    held = labels.where(F.col("holdout")).join(posts.select("tweet_id", "tipo_incidente"), "tweet_id")
-    joined = held.join(predictions, "tweet_id")
+    joined = labelled_posts(spark, base, held_out=True).join(predictions, "tweet_id")
     row = joined.agg(
         F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("model"),
         F.avg((F.col("tipo_incidente") == F.col("label")).cast("double")).alias("rules"),

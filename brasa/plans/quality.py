@@ -256,7 +256,8 @@ def rule_predictions(posts: DataFrame) -> DataFrame:
 def rule_vs_review(spark: SparkSession, base: str) -> DataFrame:
     """Confusion table: review label against the keyword classifier's label."""
     labels = review_labels(read_table(spark, base, "reviews"))
-    pred = rule_predictions(read_table(spark, base, "posts"))
+    reviewed = read_table(spark, base, "posts").join(labels.select("tweet_id"), "tweet_id", "left_semi")
+    pred = rule_predictions(reviewed)
     return labels.join(pred, "tweet_id").groupBy("reviewed", "predicted").agg(F.count(F.lit(1)).alias("posts"))
 
 
@@ -271,7 +272,7 @@ MENTION_COUNTS_SQL = (
 
 def mentions(posts: DataFrame) -> DataFrame:
     """(tweet_id, source account, mentioned handle, is_repost) for reposts and replies, one per post id."""
-    latest = latest_landing(posts)
+    latest = latest_landing(posts.select("tweet_id", "ingest_ts", "text", "username"))
     m = latest.select(
         "tweet_id", F.lower("username").alias("account"), mention_handle(F.col("text")).alias("handle"),
         is_repost(F.col("text")).alias("is_repost"),

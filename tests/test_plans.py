@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from brasa.plans import incidents, snapshots
+from brasa.plans import analytics, incidents, quality, snapshots
 from brasa.plans.pipeline import normalize
 from brasa.sources.tables import read_table
 from brasa.sources.timelines import ingest
@@ -37,3 +37,10 @@ def test_ingest_broadcasts_the_small_profiles(spark, sf01):
     plan = plan_of(ingest(read_table(spark, sf01, "responses"), read_table(spark, sf01, "profiles"), "x"))
     assert "BroadcastHashJoin" in plan
     assert "EvalPython" not in plan
+
+
+def test_deduplication_reads_only_needed_columns(spark, sf01):
+    hourly = plan_of(analytics.hourly_pattern(spark, sf01))
+    assert "ReadSchema: struct<tweet_id:string,created_at:string,text:string,ingest_ts:string,kind:string>" in hourly
+    mentions = plan_of(quality.mention_counts(spark, sf01))
+    assert "ReadSchema: struct<tweet_id:string,username:string,text:string,ingest_ts:string>" in mentions
