@@ -31,82 +31,177 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where another of their kind begins.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-#: Parts of a page that are never its article, by tag and by word of class, id or role.
-OTHER_TAGS = frozenset("nav header footer aside form button select dialog menu head object audio video canvas".split())
+#: Parts of a page that are never its article.
+OTHER_TAGS = frozenset("nav header footer aside button select dialog menu head object audio video canvas".split())
+#: Words of class, id or role of parts with text that others wrote, which can be longer than the article.
+FOREIGN_WORDS = frozenset(
+    "ad ads advert advertisement advertising adsense sponsor sponsored cookie cookies consent gdpr comment comments"
+    " disqus respond reply replies".split()
+)
+#: Words of parts that are seldom the article, but that elements around one have too ("has-sidebar", "long-form").
 OTHER_WORDS = frozenset(
-    "ad ads advert advertisement advertising adsense banner sponsor sponsored promo promotion nav navbar navigation"
-    " menu breadcrumb breadcrumbs header masthead footer sidebar aside complementary contentinfo notice cookie cookies"
-    " consent gdpr alert popup modal dialog comment comments disqus respond reply replies share sharing social related"
-    " recommended newsletter subscribe subscription signup login search pagination pager widget form hidden".split()
+    "banner promo promotion nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside"
+    " complementary contentinfo notice alert popup modal dialog share sharing social related recommended newsletter"
+    " subscribe subscription signup login search pagination pager widget form hidden".split()
 )
+#: Share of the page's text from which an element isn't taken for text of others, and of its scored text for another part.
+FOREIGN_SHARE, OTHER_SHARE = 0.9, 0.1
 #: Elements that can hold an article; the others hold lines of one.
 HOLDERS = frozenset("html body main article section div table tbody td center".split())
 PUNCTUATION = re.compile(r"[.,;:!?。，！？]")
 
 
+class Name(NamedTuple):
+    """A class, id, role or tag that suggests that an element isn't the article."""
+
+    name: str
+    foreign: bool
+
+
+class Line(NamedTuple):
+    """A line of text in ``runs`` and the elements it is in, from the root, each as (tag, number on the page).
+
+    Each run comes with the names of every element around it that has any.
+    """
+
+    runs: tuple[tuple[str, tuple[frozenset[Name], ...]], ...]
+    at: tuple[tuple[str, int], ...]
+
+
 class Block(NamedTuple):
-    """A line of text and the elements it is in, from the root, each as (tag, number on the page)."""
+    """The text of a line and the elements it is in."""
 
     text: str
     at: tuple[tuple[str, int], ...]
 
 
-def _is_other(tag: str, attributes: str) -> bool:
-    if tag in OTHER_TAGS:
-        return True
-    words = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)).lower()
-    return bool(words) and not OTHER_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+def _names(tag: str, attributes: str, in_article: bool) -> frozenset[Name]:
+    """Names of an element that hold a word for another part; numbers in them don't count.
 
+    The header of an article holds its title, so there the word says nothing.
+    """
+    found = {Name("<form>", False)} if tag == "form" else set()
+    for name in " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)).lower().split():
+        words = set(re.split(r"[^a-z]+", name)) - ({"header"} if in_article else set())
+        if not FOREIGN_WORDS.isdisjoint(words):
+            found.add(Name(re.sub(r"\d+", "", name), True))
+        elif not OTHER_WORDS.isdisjoint(words):
+            found.add(Name(re.sub(r"\d+", "", name), False))
+    return frozenset(found)
 
-def page_blocks(source: str) -> list[Block]:
-    """The blocks of a page in order, without those in parts that are never the article."""
-    blocks: list[Block] = []
+
+def page_lines(source: str) -> list[Line]:
+    """The lines of a page in order, without those in elements that are never the article."""
+    lines: list[Line] = []
     stack: list[tuple[str, int]] = []
-    line: list[str] = []
-    number, hidden, at = 0, 0, 0  # hidden: depth of the outermost part that isn't article, 0 if none
+    around: list[tuple[frozenset[Name], ...]] = [()]  # for each depth of the stack
+    runs: list[tuple[str, tuple[frozenset[Name], ...]]] = []
+    number, hidden, at = 0, 0, 0  # hidden: depth of the outermost element that is never article, 0 if none
 
     def flush() -> None:
-        text = " ".join("".join(line).split())
-        line.clear()
-        if text:
-            blocks.append(Block(text, tuple(stack)))
+        if any(text.strip() for text, _ in runs):
+            lines.append(Line(tuple(runs), tuple(stack)))
+        runs.clear()
+
+    def enter(tag: str, names: frozenset[Name]) -> None:
+        nonlocal number
+        number += 1
+        stack.append((tag, number))
+        around.append((*around[-1], names) if names else around[-1])
+
+    def leave(depth: int) -> None:
+        del stack[depth:], around[depth + 1 :]
 
     for token in TOKEN.finditer(source):
         if not hidden and token.start() > at:
-            line.append(html.unescape(source[at : token.start()]))
+            runs.append((html.unescape(source[at : token.start()]), around[-1]))
         at = token.end()
         _, closing, tag, attributes = token.groups()
         if not tag:
             continue
         tag = tag.lower()
-        if tag in INLINE and not (closing or hidden or tag in VOID) and _is_other(tag, attributes):
-            hidden = len(stack) + 1
-            stack.append((tag, number := number + 1))
-            continue
         if tag == "br":
-            line.append(" ")
+            runs.append((" ", around[-1]))
             continue
-        if tag in INLINE and not (closing and any(t == tag for t, _ in stack[-1:])):
-            continue
-        if not hidden and tag not in INLINE:
+        names: frozenset[Name] = frozenset()
+        in_article = False
+        if not (closing or hidden or tag in VOID or tag in ("html", "body")):
+            in_article = any(t in ("article", "main") for t, _ in stack)
+            names = _names(tag, attributes, in_article)
+        if tag in INLINE:
+            if names:
+                enter(tag, names)
+                continue
+            if not (closing and any(t == tag for t, _ in stack[-1:])):
+                continue
+        elif not hidden:
             flush()
         if closing:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
-                del stack[depth:]
+                leave(depth)
         elif tag not in VOID:
             if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
-                stack.pop()
-            number += 1
-            stack.append((tag, number))
-            if not hidden and tag not in ("html", "body") and _is_other(tag, attributes):
+                leave(len(stack) - 1)
+            enter(tag, names)
+            if not hidden and tag in OTHER_TAGS and not (tag == "header" and in_article):
                 hidden = len(stack)
                 continue
         if len(stack) < hidden:
             hidden = 0
     if not hidden:
-        line.append(html.unescape(source[at:]))
+        runs.append((html.unescape(source[at:]), around[-1]))
         flush()
+    return lines
+
+
+def _without(lines: list[Line], gone: set[frozenset[Name]]) -> tuple[list[Line], list[Block]]:
+    """The lines that have text outside the elements with the names ``gone``, and that text."""
+    kept, blocks = [], []
+    for line in lines:
+        text = " ".join("".join([text for text, around in line.runs if gone.isdisjoint(around)]).split())
+        if text:
+            kept.append(line)
+            blocks.append(Block(text, line.at))
+    return kept, blocks
+
+
+def page_blocks(source: str) -> list[Block]:
+    """The text of a page in order, without parts whose names say that they aren't the article.
+
+    A name counts only where the elements that have it hold a small part of the
+    text: one around the article, or around each of its paragraphs, tells nothing.
+    Advertisements and comments can be longer than an article, so they go unless
+    they hold nearly all of the page or its main heading.
+    """
+    lines = page_lines(source)
+    elements = {names for line in lines for _, around in line.runs for names in around}
+    gone: set[frozenset[Name]] = set()
+
+    def held(lines: list[Line]) -> tuple[dict[Name, int], int]:
+        by_name, total = defaultdict(int), 0
+        for line in lines:
+            for text, around in line.runs:
+                if gone.isdisjoint(around):
+                    total += len(text.strip())
+                    for name in frozenset().union(*around):
+                        by_name[name] += len(text.strip())
+        return by_name, total
+
+    if any(name.foreign for names in elements for name in names):
+        by_name, total = held(lines)
+        headed = {n for x in lines if x.at and x.at[-1][0] == "h1" for _, around in x.runs for names in around for n in names}
+        foreign = {n for n in by_name if n.foreign and n not in headed and by_name[n] < FOREIGN_SHARE * total}
+        gone = {names for names in elements if not foreign.isdisjoint(names)}
+    kept, blocks = _without(lines, gone)
+    if blocks and any(not name.foreign for names in elements - gone for name in names):
+        scores = content_scores(blocks)
+        by_name, total = held([x for x, score in zip(kept, scores, strict=True) if score >= max(scores) / 3])
+        for names in elements - gone:
+            others = [n for n in names if not n.foreign]
+            if others and all(by_name[n] < OTHER_SHARE * total for n in others):
+                gone.add(names)
+        blocks = _without(kept, gone)[1]
     return blocks
 
 
