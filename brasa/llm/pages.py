@@ -232,32 +232,41 @@ def main_text(source: str) -> str:
     """The article of a page: its blocks in page order, one per line; empty if it has none.
 
     The paths whose score reaches a third of the best one's mark the article. It is
-    the innermost element around nearly all of that text that leaves no heading
-    outside; everything in it belongs to the article.
+    in the innermost element around nearly all of that text that leaves no heading
+    outside; everything in it belongs to the article. So does each element beside it
+    that holds marked text too, unless the page itself names its ``<article>``.
     """
     blocks = page_blocks(source)
     if not blocks:
         return ""
     scores = content_scores(blocks)
     least = max(scores) / 3
-    chosen = [b for b, score in zip(blocks, scores, strict=True) if score >= least]
-    total, depth, inside = sum(len(b.text) for b in chosen), 0, blocks
+    held: dict[tuple[str, int], int] = defaultdict(int)
+    chosen = set()
+    for i, (block, score) in enumerate(zip(blocks, scores, strict=True)):
+        if score >= least:
+            chosen.add(i)
+            for element in block.at:
+                held[element] += len(block.text)
+    most = 0.8 * sum(len(blocks[i].text) for i in chosen)
+    named = any(tag == "article" and held[tag, number] >= most for tag, number in list(held))
+    inside, beside, depth = list(range(len(blocks))), [], 0
     while True:
-        held: dict[tuple[str, int], int] = defaultdict(int)
-        for b in chosen:
-            if len(b.at) > depth and b.at[depth][0] in HOLDERS:
-                held[b.at[depth]] += len(b.text)
-        best = max(held, key=held.get, default=None)
-        if best is None or held[best] < 0.8 * total:
+        child = {i: blocks[i].at[depth] for i in inside if len(blocks[i].at) > depth}
+        best = max((e for e in child.values() if e[0] in HOLDERS), key=lambda e: held.get(e, 0), default=None)
+        if best is None or held.get(best, 0) < most:
             break
-        within = [b for b in inside if len(b.at) > depth and b.at[depth] == best]
-        outside = [b for b in inside if not (len(b.at) > depth and b.at[depth] == best)]
-        if best[0] not in ("article", "main") and any(t in ("h1", "h2") for b in outside for t, _ in b.at[-1:]):
+        outside = [i for i in inside if child.get(i) != best]
+        if best[0] not in ("article", "main") and any(t in ("h1", "h2") for i in outside for t, _ in blocks[i].at[-1:]):
             break
-        inside, depth = within, depth + 1
+        beside += [i for i in outside if i in chosen or child.get(i) in held]
+        inside, depth = [i for i in inside if child.get(i) == best], depth + 1
         if best[0] == "article":
+            beside = []
             break
-    return "\n".join(b.text for b in inside)
+        if best[0] == "main" and not named:
+            break
+    return "\n".join(blocks[i].text for i in sorted(inside + beside))
 
 
 def extract_articles(pages: DataFrame, source: str = "html") -> DataFrame:
