@@ -16,7 +16,8 @@ from brasa.llm.text import read_corpus
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"""|<svg(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""
+    r"|<(script|style|noscript|template|svg|textarea|title|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+>)"""
     r"|<[!?][^>]*+>",
     re.S | re.I,
