@@ -33,15 +33,18 @@ def learn_languages(
 ) -> LanguageModel:
     """A model of the languages in column ``lang`` of ``docs`` (doc_id, text, lang).
 
-    Learns from whole texts of at most about ``max_rows`` labelled rows, chosen by a
-    hash of the text. Counting runs on the executors; of the counts, the
+    Learns from whole texts of at most about ``max_rows`` labelled rows of each
+    language, chosen by a hash of the text; a language with fewer rows is learned from
+    all of them. Counting runs on the executors; of the counts, the
     ``max_words`` most frequent words and the ``max_parts`` most frequent parts come
     to the driver. Rows without text or language teach nothing.
     """
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    share = max_rows / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64(F.lit("learn"), "text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    large = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().where(F.col("count") > max_rows).collect()}
+    if large:
+        below = F.create_map(*[F.lit(x) for lang, n in large.items() for x in (lang, int(max_rows / n * (1 << 30)))])
+        chosen = F.pmod(F.xxhash64(F.lit("learn"), "text"), F.lit(1 << 30)) < below[F.col("lang")]
+        rows = rows.where(F.coalesce(chosen, F.lit(True)))
     words = rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("gram"))
     words = words.groupBy("lang", "gram").agg(F.count("*").alias("n")).cache()
 
