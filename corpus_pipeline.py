@@ -28,8 +28,14 @@ def _chosen(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without any text in a language; fills in the language where it is unknown."""
-    found = predict_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != "und")
+    """Drops documents without any text in a language; fills in the language where it is unknown.
+
+    If no document has a language to learn from, it stays unknown, and only those without a letter go.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, model).where(F.col("lang_pred") != "und")
     found = found.withColumn("doc", F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred")))
     return found.select("doc.*")
 
