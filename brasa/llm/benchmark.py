@@ -66,6 +66,7 @@ def benchmark_passages(
     size: int = 5,
     radius: int = 20,
     part_bytes: int = 32 << 20,
+    short_items: bool = True,
 ) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that repeat an item of ``benchmark`` (item_id, text).
 
@@ -79,6 +80,10 @@ def benchmark_passages(
     fingerprints meet those of items of the same length by blocks, which finds all
     within ``radius`` bits; the exact similarity then decides.
 
+    An item of fewer than ``size`` words is one run, so its passages are the places with
+    just these words, at similarity 1. As such words also come up by chance,
+    ``short_items=False`` finds them only in documents that are nothing else.
+
     Runs of words are compared with the benchmark in parts of about ``part_bytes``
     of its text, each small enough to send to every task, so no document moves until
     it has a match. NULL and empty texts on either side match nothing. Items with
@@ -94,24 +99,31 @@ def benchmark_passages(
         simhash(F.col("item_words")).alias("item_print"),
     )
     items = tables.put(items)
-    held = items.agg(F.sum(16 * F.size("item_runs"))).first()[0] or 0
-    parts = -(-held // part_bytes) or 1
+    is_short = (F.col("n") < size) & F.lit(short_items)
+    held, lengths = items.agg(F.sum(16 * F.size("item_runs")), F.collect_set(F.when(is_short, F.col("n")))).first()
+    parts = -(-(held or 0) // part_bytes) or 1
+    short, items = items.where(is_short), items.where(~is_short)
 
-    runs = docs.select("doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words"))
-    runs = runs.select("doc_id", "version", F.posexplode(_shingles(F.col("words"), size)).alias("at", "run"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words"))
+    runs = texts.select("doc_id", "version", F.posexplode(_shingles(F.col("words"), size)).alias("at", "run"))
     item_runs = items.select("item_id", "n", F.posexplode("item_runs").alias("item_at", "run"))
-    hits = None
-    for part in range(parts):
-        some = item_runs if parts == 1 else item_runs.where(F.pmod(F.xxhash64("run"), F.lit(parts)) == part)
-        some = some.groupBy("run").agg(F.collect_set(F.struct("n", "item_at")).alias("places"))
-        found = runs.join(F.broadcast(some), "run")
-        hits = found if hits is None else hits.unionByName(found)
+
+    def meet(runs: DataFrame, item_runs: DataFrame, places: Column) -> DataFrame:
+        hits = None
+        for part in range(parts):
+            some = item_runs if parts == 1 else item_runs.where(F.pmod(F.xxhash64("run"), F.lit(parts)) == part)
+            some = some.groupBy("run").agg(F.collect_set(places).alias("places"))
+            found = runs.join(F.broadcast(some), "run")
+            hits = found if hits is None else hits.unionByName(found)
+        return hits
+
+    hits = meet(runs, item_runs, F.struct("n", "item_at"))
     starts = hits.select("doc_id", "version", "at", F.explode("places").alias("p"))
     starts = starts.select("doc_id", "version", F.greatest(F.col("at") - F.col("p.item_at"), F.lit(0)).alias("start"), "p.n")
     starts = tables.put(starts.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias("windows")))
 
-    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("v"), "text").distinct()
-    windows = texts.join(starts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("v") == F.col("version")))
+    whole_texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("v"), "text").distinct()
+    windows = whole_texts.join(starts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("v") == F.col("version")))
     windows = windows.select("doc_id", "version", _words(F.col("text")).alias("words"), "windows")
     cut = F.transform(
         "windows", lambda w: F.struct(w["start"].alias("start"), w["n"].alias("n"), F.slice(F.col("words"), w["start"] + 1, w["n"]).alias("words"))
@@ -129,9 +141,17 @@ def benchmark_passages(
     )
     near = near.withColumn("similarity", _weighted_similarity(F.col("runs"), F.col("item_runs")))
     near = near.where(F.col("similarity") >= similarity)
-    return near.groupBy("doc_id", "version", "item_id").agg(
+    near = near.groupBy("doc_id", "version", "item_id").agg(
         F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("start"), F.max("similarity").alias("similarity")
     )
+    if not lengths:
+        return near
+    runs = [F.transform(_shingles(F.col("words"), n), lambda run, at: F.struct(at.alias("at"), run.alias("run"))) for n in lengths]
+    runs = texts.select("doc_id", "version", F.inline(F.concat(*runs)))
+    same = meet(runs, short.select("item_id", F.col("item_runs")[0].alias("run")), F.col("item_id"))
+    same = same.select("doc_id", "version", "at", F.explode("places").alias("item_id"))
+    same = same.groupBy("doc_id", "version", "item_id").agg(F.min("at").alias("start"), F.lit(1.0).alias("similarity"))
+    return near.unionByName(same)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

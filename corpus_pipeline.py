@@ -59,8 +59,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a passage of an evaluation benchmark."""
-    leaks = benchmark_passages(docs, read_corpus(spark, folder, "benchmark")).select("doc_id", "version").distinct()
+    """Drops documents that hold a passage of an evaluation benchmark, or are a short item of it."""
+    leaks = benchmark_passages(docs, read_corpus(spark, folder, "benchmark"), short_items=False).select("doc_id", "version").distinct()
     return _chosen(docs, leaks, "left_anti")
 
 
