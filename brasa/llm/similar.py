@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -83,31 +83,33 @@ def _folded(sketch: bytes, size: int) -> np.ndarray:
     return out
 
 
-def pairs_to_compare(rows: pa.Table, percent: int, rounds: int = 2) -> list[tuple[int, int]]:
+def pairs_to_compare(rows: pa.Table, percent: int, rounds: int, apart: pa.Table | None = None) -> list[tuple[int, int]]:
     """Pairs of ``rows`` in different components that may be similar, at most ``rounds`` for each row.
 
     The Hamming distance of two parity sketches is never more than the number of
     shingles in which the sets differ, so a greater distance than similar sets can
     have rules a pair out. Of the pairs that remain, each round takes enough to join
-    all components that they could join. With two sides only rows of different sides
-    are paired; pairs that were compared before (``apart``) are left out.
+    all components that they could join. Two rows that both have their ``home`` elsewhere are
+    paired there; pairs in ``apart`` (x, y) were compared before.
     """
-    ids, sides, sizes, component = (rows[c].to_numpy() for c in ("row", "side", "size", "component"))
+    if not rows.num_rows:
+        return []
+    ids, home, sizes, component = (rows[c].to_numpy() for c in ("row", "home", "size", "component"))
     if (component == component[0]).all():
         return []
-    order = np.argsort(ids)
-    ids, sides, sizes, component = ids[order], sides[order], sizes[order], component[order]
-    found, apart = rows["sketch"].to_pylist(), rows["apart"].to_pylist()
+    found = rows["sketch"].to_pylist()
     shortest = min(map(len, found))
-    sketches = np.stack([_folded(found[i], shortest) for i in order]).view(np.uint64)
-    two_sided = sides.min() != sides.max()
+    sketches = np.stack([_folded(sketch, shortest) for sketch in found]).view(np.uint64)
     place = {r: i for i, r in enumerate(ids.tolist())}
+    known = [[] for _ in found]
+    for pair in zip(apart["x"].to_pylist(), apart["y"].to_pylist(), strict=True) if apart else ():
+        i, j = sorted(place.get(r, -1) for r in pair)
+        if i >= 0:
+            known[i].append(j - i - 1)
     left = []
-    for i, known in enumerate(apart[k] for k in order[:-1]):
-        near = component[i + 1 :] != component[i]
-        if two_sided:
-            near &= sides[i + 1 :] != sides[i]
-        near[[place[r] - i - 1 for r in known or () if place.get(r, -1) > i]] = False
+    for i in range(len(found) - 1):
+        near = (component[i + 1 :] != component[i]) & (home[i + 1 :] | home[i])
+        near[known[i]] = False
         others = np.flatnonzero(near) + i + 1
         distance = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
         others = others[distance * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[i])]
@@ -136,15 +138,17 @@ def pairs_to_compare(rows: pa.Table, percent: int, rounds: int = 2) -> list[tupl
 
 
 def _mixed_blocks(tables: ScratchTables, members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of blocks that hold more than one component, with their component."""
+    """The members of blocks that hold more than one component, with their component and the one with most members there."""
     members = tables.put(
         members.join(groups, "row", "left").withColumn("component", F.coalesce("component", "row"))
     )
-    mixed = members.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"))
-    return members.join(sent(tables.put(mixed.where(F.col("c") != F.col("d")).select("key")), 16), "key")
+    counts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    mixed = counts.groupBy("key").agg(F.count("*").alias("components"), F.max(F.struct("n", "component")).alias("most"))
+    mixed = tables.put(mixed.where(F.col("components") > 1).select("key", F.col("most.component").alias("largest")))
+    return members.join(sent(mixed, 24), "key")
 
 
-def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows: int = 1_000) -> DataFrame:
+def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows: int = 1_000, deals: int = 3) -> DataFrame:
     """The group of similar documents that each row of ``docs`` (doc_id, text) belongs to.
 
     Two documents are linked when the Jaccard similarity of their sets of
@@ -161,10 +165,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     Where several blocks bring the same documents together, one of them is kept.
     Every member is compared with the first of its block, which settles nearly all
     large groups of copies with one comparison for each copy. Only blocks whose
-    members are then in different groups are compared further, in parts of
-    ``part_rows`` members against each other. Their parity sketches tell which pairs
+    members are then in different groups are compared further. Their parity sketches tell which pairs
     are worth an exact comparison; a few for each member are made at first, eight
     times as many each time after, until no pair is left that could join two groups.
+
+    A block with more than ``part_rows`` members is dealt to parts by a hash. ``deals`` times, each time by
+    another hash, members are only compared within their part, which joins nearly all that belong together.
+    After that only members outside the largest group of a block still have to meet all others there, so
+    they alone are sent to every part.
     """
     tables = ScratchTables(docs.sparkSession, "similar")
     sketches = tables.put(_sketches(docs, words, percent))
@@ -196,38 +204,52 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     parities = tables.put(_parities(shingles))
     members = members.select("key", "row", F.ceil(F.col("members") / part_rows).cast("int").alias("parts"))
 
-    def comparisons(rounds: int) -> Callable[[pa.Table], pa.Table]:
-        def compare(group: pa.Table) -> pa.Table:
-            found = np.array(pairs_to_compare(group, percent, rounds), np.int64).reshape(-1, 2)
-            key = np.full(len(found), group["key"][0].as_py(), np.int64)
-            return pa.table({"x": found[:, 0], "y": found[:, 1], "key": key})
+    def propose(rows: DataFrame, rounds: int, apart: DataFrame | None = None) -> DataFrame:
+        """Pairs to compare, from each part of each block."""
+
+        def pick(group: pa.Table, known: pa.Table | None) -> pa.Table:
+            found = np.array(pairs_to_compare(group, percent, rounds, known), np.int64).reshape(-1, 2)
+            key, part = (np.full(len(found), group[c][0].as_py() if len(found) else 0, np.int64) for c in ("key", "part"))
+            return pa.table({"x": found[:, 0], "y": found[:, 1], "key": key, "part": part})
+
+        result = "x long, y long, key long, part long"
+        rows = rows.join(parities, "row").select("key", "part", "row", "component", "home", "size", "sketch").groupBy("key", "part")
+        if apart is None:
+            return tables.put(rows.applyInArrow(lambda group: pick(group, None), result))
+        return tables.put(rows.cogroup(apart.groupBy("key", "part")).applyInArrow(lambda group, known: pick(group, known), result))
 
-        return compare
+    def similar(pairs: DataFrame) -> DataFrame:
+        compared = pairs.select("x", "y").distinct().join(shingles.select(F.col("row").alias("x"), F.col("set").alias("x_set")), "x")
+        compared = compared.join(shingles.select(F.col("row").alias("y"), F.col("set").alias("y_set")), "y")
+        return tables.put(compared.where(_are_similar(F.col("x_set"), F.col("y_set"), percent)).select("x", "y"))
+
+    def grouped(links: DataFrame) -> DataFrame:
+        return tables.put(connected_components(links, src="x", dst="y", vertex="row"))
 
-    links = apart = groups = None
+    links = similar(pairs)
+    groups = grouped(links)
+    large = members.where(F.col("parts") > 1)
+    for deal in range(0 if large.isEmpty() else deals):
+        rows = _mixed_blocks(tables, large, groups).withColumn("home", F.lit(True))
+        found = propose(rows.withColumn("part", F.pmod(F.xxhash64(F.lit(deal), "row"), "parts")), 2)
+        links = tables.put(links.unionByName(similar(found)))
+        groups = grouped(links)
+
+    apart = None
     rounds = 2
     while True:
-        compared = pairs.join(shingles.select(F.col("row").alias("x"), F.col("set").alias("x_set")), "x")
-        compared = compared.join(shingles.select(F.col("row").alias("y"), F.col("set").alias("y_set")), "y")
-        linked = _are_similar(F.col("x_set"), F.col("y_set"), percent)
-        compared = tables.put(compared.select("x", "y", linked.alias("linked")))
-        found, failed = compared.where("linked").select("x", "y"), compared.where("NOT linked").select("x", "y")
-        links = found if links is None else links.unionByName(found)
-        apart = failed if apart is None else apart.unionByName(failed)
-        if groups is None or not found.isEmpty():
-            groups = tables.put(connected_components(links, src="x", dst="y", vertex="row"))
-
-        both = apart.unionByName(apart.select(F.col("y").alias("x"), F.col("x").alias("y")))
-        known = both.groupBy(F.col("x").alias("row")).agg(F.collect_set("y").alias("apart"))
-        rows = _mixed_blocks(tables, members, groups).withColumn("side", F.pmod(F.xxhash64("row"), "parts").cast("int"))
-        rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        rows = rows.withColumns({"i": F.least("side", "other"), "j": F.greatest("side", "other")})
-        rows = rows.join(parities, "row").join(known, "row", "left")
-        rows = rows.select("key", "i", "j", "row", "component", "side", "size", "sketch", "apart")
-        found = tables.put(rows.groupBy("key", "i", "j").applyInArrow(comparisons(rounds), "x long, y long, key long"))
-        pairs = tables.put(found.select("x", "y").distinct())
-        if pairs.isEmpty():
+        rows = _mixed_blocks(tables, members, groups).withColumn("own", F.pmod(F.xxhash64("row"), "parts"))
+        everywhere = F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)
+        rows = rows.withColumn("part", F.explode(F.when(F.col("component") == F.col("largest"), F.array("own")).otherwise(everywhere)))
+        found = propose(rows.withColumn("home", F.col("part") == F.col("own")), rounds, apart)
+        if found.isEmpty():
             break
+        new = similar(found)
+        if not new.isEmpty():
+            links = tables.put(links.unionByName(new))
+            groups = grouped(links)
+        # Where both are in one group by now, they are not looked at again anyway.
+        apart = found if apart is None else apart.unionByName(found)
         rounds *= 8
         # A block without such pairs has none later either: groups only grow together.
         members = tables.put(members.join(sent(tables.put(found.select("key").distinct()), 16), "key"))
