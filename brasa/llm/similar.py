@@ -58,14 +58,14 @@ def _are_similar(a: Column, b: Column, percent: int) -> Column:
 
 
 def _parities(shingles: DataFrame) -> DataFrame:
-    """row, the size of its set, and a parity sketch with 8 to 16 bits for each shingle."""
+    """row, the size of its set, and a parity sketch with 2 to 4 bits for each shingle."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sketches = [], []
             for items in batch.column("set"):
                 items = items.values.to_numpy().view(np.uint64)
-                bits = max(64, 8 << len(items).bit_length())
+                bits = max(64, 2 << len(items).bit_length())
                 odd = np.bincount((items % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
                 sizes.append(len(items))
                 sketches.append(np.packbits(odd.astype(np.uint8)).tobytes())
@@ -148,7 +148,7 @@ def _mixed_blocks(tables: ScratchTables, members: DataFrame, groups: DataFrame)
     return members.join(sent(mixed, 24), "key")
 
 
-def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows: int = 1_000, deals: int = 3) -> DataFrame:
+def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows: int = 2_000, deals: int = 3) -> DataFrame:
     """The group of similar documents that each row of ``docs`` (doc_id, text) belongs to.
 
     Two documents are linked when the Jaccard similarity of their sets of
@@ -169,8 +169,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     are worth an exact comparison; a few for each member are made at first, eight
     times as many each time after, until no pair is left that could join two groups.
 
-    A block with more than ``part_rows`` members is dealt to parts by a hash. ``deals`` times, each time by
-    another hash, members are only compared within their part, which joins nearly all that belong together.
+    A block with more than ``part_rows`` members is dealt to parts by each of ``deals`` hashes. Members are first
+    compared only within their parts, which joins nearly all that belong together.
     After that only members outside the largest group of a block still have to meet all others there, so
     they alone are sent to every part.
     """
@@ -226,17 +226,18 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, part_rows
     def grouped(links: DataFrame) -> DataFrame:
         return tables.put(connected_components(links, src="x", dst="y", vertex="row"))
 
+    rounds = 8
     links = similar(pairs)
     groups = grouped(links)
     large = members.where(F.col("parts") > 1)
-    for deal in range(0 if large.isEmpty() else deals):
+    if not large.isEmpty():
         rows = _mixed_blocks(tables, large, groups).withColumn("home", F.lit(True))
-        found = propose(rows.withColumn("part", F.pmod(F.xxhash64(F.lit(deal), "row"), "parts")), 2)
-        links = tables.put(links.unionByName(similar(found)))
+        rows = rows.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(deals - 1))))
+        part = F.pmod(F.xxhash64("deal", "row"), "parts") * deals + F.col("deal")
+        links = tables.put(links.unionByName(similar(propose(rows.withColumn("part", part), rounds))))
         groups = grouped(links)
 
     apart = None
-    rounds = 2
     while True:
         rows = _mixed_blocks(tables, members, groups).withColumn("own", F.pmod(F.xxhash64("row"), "parts"))
         everywhere = F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)

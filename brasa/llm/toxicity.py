@@ -9,14 +9,14 @@ from typing import NamedTuple
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brasa.llm.text import read_corpus, whole
 from brasa.scratch import ScratchTables
 
 #: Letters of a word's beginnings that count as words of their own.
-BEGINNINGS = (3, 4, 5, 6)
+BEGINNINGS = (4, 5)
 
 
 class ToxicityChain(NamedTuple):
@@ -36,17 +36,31 @@ def _features(df: DataFrame, known: Sequence[str], size: int) -> DataFrame:
     """
     words = F.array_distinct(F.split(F.lower(whole(F.col("_text"))), r"[^\p{L}\p{N}]+"))
     parts = F.transform(words, lambda w: F.array(w, *[F.concat(F.substring(w, 1, n), F.lit("-")) for n in BEGINNINGS]))
-    tenths = [F.array(F.concat(F.lit(f"{name} "), F.floor(F.col(name) * 10))) for name in known]
-    hashing = HashingTF(inputCol="_parts", outputCol="_features", numFeatures=size)
-    return hashing.transform(df.withColumn("_parts", F.concat(F.flatten(parts), *tenths))).drop("_parts")
+    tenths = [F.array(F.concat(F.lit(f"{name} "), _tenth(name))) for name in known]
+    return _hashing(size).transform(df.withColumn("_parts", F.concat(F.flatten(parts), *tenths))).drop("_parts")
 
 
-def _predict(df: DataFrame, model: LogisticRegressionModel | float, name: str) -> DataFrame:
-    """Column ``name``: the probability by ``model``, from ``_features``, which goes."""
+def _hashing(size: int) -> HashingTF:
+    return HashingTF(inputCol="_parts", outputCol="_features", numFeatures=size)
+
+
+def _tenth(name: str) -> Column:
+    return F.floor(F.col(name) * 10).cast("int")
+
+
+def _predict(df: DataFrame, model: LogisticRegressionModel | float, known: Sequence[str], name: str) -> DataFrame:
+    """Column ``name``: the probability by ``model``, from ``_features`` of the words and ``known`` probabilities.
+
+    What the model adds for an earlier probability is looked up, so that words are hashed once for all categories.
+    """
     if isinstance(model, float):
-        return df.withColumn(name, F.lit(model)).drop("_features")
-    scored = model.transform(df).withColumn(name, vector_to_array("probability")[1])
-    return scored.drop("_features", "rawPrediction", "probability", "prediction")
+        return df.withColumn(name, F.lit(model))
+    scored, hashing, weights = model.transform(df), _hashing(model.numFeatures), model.coefficients.toArray()
+    sure = vector_to_array("rawPrediction")[1]
+    for earlier in known:
+        added = [F.lit(float(weights[hashing.indexOf(f"{earlier} {tenth}")])) for tenth in range(11)]
+        sure += F.get(F.array(*added), _tenth(earlier))
+    return scored.withColumn(name, 1 / (1 + F.exp(-sure))).drop("rawPrediction", "probability", "prediction")
 
 
 def _fit(rows: DataFrame, category: str, penalty: float, max_steps: int) -> LogisticRegressionModel | float:
@@ -66,7 +80,7 @@ def learn_toxicity(
     docs: DataFrame,
     categories: Sequence[str],
     max_rows: int = 20_000,
-    features: int = 1 << 18,
+    features: int = 1 << 17,
     folds: int = 2,
     penalty: float = 0.01,
     max_steps: int = 30,
@@ -100,7 +114,7 @@ def learn_toxicity(
             held = []
             for fold in range(folds):
                 others = _fit(seen.where(F.col("_fold") != fold), category, penalty, max_steps)
-                held.append(_predict(seen.where(F.col("_fold") == fold), others, f"p_{category}"))
+                held.append(_predict(seen.where(F.col("_fold") == fold), others, [], f"p_{category}").drop("_features"))
             rows = tables.put(reduce(DataFrame.unionByName, held))
         seen.unpersist()
     tables.drop(*tables.all())
@@ -114,9 +128,10 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, text: str = "text") ->
     repeated rows get equal scores; other columns may have any name or value.
     """
     out = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.col(text).alias("_text"))
+    out = _features(out, [], chain.features)
     for i, (category, model) in enumerate(zip(chain.categories, chain.models, strict=True)):
-        out = _predict(_features(out, [f"p_{c}" for c in chain.categories[:i]], chain.features), model, f"p_{category}")
-    return out.drop("_text")
+        out = _predict(out, model, [f"p_{c}" for c in chain.categories[:i]], f"p_{category}")
+    return out.drop("_text", "_features")
 
 
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
