@@ -100,9 +100,9 @@ class WordScores(dict):
         return 0.0
 
     def language(self, text: str | None) -> tuple[str, float]:
-        words = WORDS.findall(text.lower()) if text else []
-        if not words or not self.model.languages:
+        if not any(map(str.isalpha, text or "")) or not self.model.languages:
             return "und", 0.0
+        words = WORDS.findall(text.lower())
         total = np.zeros(len(self.model.languages))
         for i in range(0, len(words), 10_000):
             if len(self) + 10_000 > REMEMBERED:
