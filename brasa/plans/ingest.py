@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brasa.functions.dates import parse_instant
 from brasa.functions.handles import handle_form
 from brasa.operators.posts import latest_per_account
 from brasa.plans.common import stage_root
@@ -271,8 +272,9 @@ def account_resolve(spark: SparkSession, base: str) -> DataFrame:
 POSTS_PER_ACCOUNT_SQL = (
     f"WITH w AS (SELECT {handle_form_sql('handle')} AS account, max(max_results) AS mr FROM watchlist "
     "WHERE active AND max_results > 0 GROUP BY 1), "
-    f"p AS (SELECT {handle_form_sql('source_username')} AS account, tweet_id, min(created_at) AS created_at "
-    "FROM posts GROUP BY ALL), "
+    f"p AS (SELECT {handle_form_sql('source_username')} AS account, tweet_id, coalesce(arg_min(created_at, (ingest_ts, "
+    f"{instant_sql('created_at')}, created_at)) FILTER (WHERE {instant_sql('created_at')} IS NOT NULL), max(created_at)) "
+    "AS created_at FROM posts GROUP BY ALL), "
     f"r AS (SELECT p.*, w.mr, row_number() OVER (PARTITION BY p.account ORDER BY {instant_sql('created_at')} "
     "DESC NULLS LAST, try_cast(tweet_id AS DECIMAL(38,0)) DESC NULLS LAST, tweet_id DESC) AS rank "
     "FROM p JOIN w USING (account)) "
@@ -281,7 +283,10 @@ POSTS_PER_ACCOUNT_SQL = (
 
 
 def posts_per_account(spark: SparkSession, base: str) -> DataFrame:
-    """At most the requested number of newest posts for each active watched account."""
+    """At most the requested number of newest posts for each active watched account.
+
+    Landings of a post may disagree on when it was written: the earliest landing with a readable time counts.
+    """
     wl = read_table(spark, base, "watchlist")
     limits = (
         wl.where(F.col("active") & (F.col("max_results") > 0))
@@ -289,7 +294,11 @@ def posts_per_account(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.max("max_results").alias("max_results"))
     )
     posts = read_table(spark, base, "posts").withColumn("account", handle_form(F.col("source_username")))
-    posts = posts.join(limits, "account", "left_semi").groupBy("account", "tweet_id").agg(F.min("created_at").alias("created_at"))
+    written = parse_instant(F.col("created_at"))
+    first = F.min(F.when(written.isNotNull(), F.struct("ingest_ts", written.alias("written"), "created_at")))
+    posts = posts.join(limits, "account", "left_semi").groupBy("account", "tweet_id").agg(
+        F.coalesce(first["created_at"], F.max("created_at")).alias("created_at")
+    )
     ranked = latest_per_account(posts, limits)
     return ranked.select("account", "tweet_id", "created_at", "rank")
 

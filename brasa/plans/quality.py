@@ -152,12 +152,17 @@ def late_arrivals(spark: SparkSession, base: str, min_hours: float = 24.0) -> Da
 
 
 def account_latencies(posts: DataFrame) -> DataFrame:
-    """(account, tweet_id, latency seconds): first landing of the id minus its created_at."""
-    f = first_landings(posts).select(
-        "tweet_id",
-        (F.unix_seconds(parse_instant(F.col("first_ingest_ts"))) - F.unix_seconds(parse_instant(F.col("created_at"))))
-        .alias("latency"),
-    ).where(F.col("latency").isNotNull())
+    """(account, tweet_id, latency seconds): first landing of the id minus its created_at.
+
+    Landings of an id may disagree on created_at: the earliest one that has a readable time counts.
+    """
+    written = parse_instant(F.col("created_at"))
+    f = posts.groupBy("tweet_id").agg(
+        F.min("ingest_ts").alias("landed"),
+        F.min(F.when(written.isNotNull(), F.struct("ingest_ts", written.alias("written")))).alias("first"),
+    )
+    latency = F.unix_seconds(parse_instant(F.col("landed"))) - F.unix_seconds("first.written")
+    f = f.select("tweet_id", latency.alias("latency")).where(F.col("latency").isNotNull())
     accounts = posts.select(handle_form(F.col("source_username")).alias("account"), "tweet_id").distinct()
     return accounts.join(f, "tweet_id")
 
@@ -176,8 +181,8 @@ def nearest_rank(hist: DataFrame, key: str, value: str, pcts: dict[str, int]) ->
 
 
 INGEST_LATENCY_BY_ACCOUNT_SQL = (
-    "WITH f AS (SELECT tweet_id, min(ingest_ts) AS fi, arg_min_null(created_at, (ingest_ts, created_at IS NULL, "
-    "created_at, source_username)) AS c FROM posts GROUP BY tweet_id), "
+    f"WITH f AS (SELECT tweet_id, min(ingest_ts) AS fi, arg_min(created_at, (ingest_ts, {instant_sql('created_at')})) "
+    f"FILTER (WHERE {instant_sql('created_at')} IS NOT NULL) AS c FROM posts GROUP BY tweet_id), "
     f"l AS (SELECT tweet_id, CAST(floor(epoch_us({instant_sql('fi')}) / 1000000) AS BIGINT) - "
     f"CAST(floor(epoch_us({instant_sql('c')}) / 1000000) AS BIGINT) AS latency FROM f), "
     f"a AS (SELECT DISTINCT {handle_form_sql('source_username')} AS account, tweet_id FROM posts), "
@@ -234,12 +239,12 @@ def review_labels(reviews: DataFrame) -> DataFrame:
     return r.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("tweet_id", "reviewed")
 
 
-_CANON_SQL = "CASE lower(trim(label, " + _WS + ")) " + " ".join(
+CANONICAL_LABEL_SQL = "CASE lower(trim(label, " + _WS + ")) " + " ".join(
     f"WHEN {_sql_str(lab.lower())} THEN {_sql_str(lab)}" for lab in DEFAULT_RULES.labels
 ) + " END"
 
 RULE_VS_REVIEW_SQL = (
-    f"WITH {LATEST_LANDING_CTE}, rv AS (SELECT tweet_id, {_CANON_SQL} AS reviewed, reviewed_at, reviewer "
+    f"WITH {LATEST_LANDING_CTE}, rv AS (SELECT tweet_id, {CANONICAL_LABEL_SQL} AS reviewed, reviewed_at, reviewer "
     "FROM reviews), rl AS (SELECT tweet_id, reviewed FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id "
     "ORDER BY reviewed_at DESC NULLS LAST, reviewer ASC NULLS LAST, reviewed) AS r FROM rv WHERE reviewed IS NOT NULL) "
     f"WHERE r = 1), pr AS (SELECT tweet_id, {tipo_sql(text_core_sql(text_clean_sql('text')))} AS predicted FROM latest) "
@@ -290,6 +295,9 @@ def mention_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+#: The dictionary's description of the unit prefix in column ``prefix``.
+UNIT_DESCRIPTION_SQL = "CASE prefix " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in DEFAULT_RULES.units.items()) + " END"
+
 UNIT_DESCRIPTIONS_SQL = (
     f"WITH u AS (SELECT tweet_id, {unit_list_sql(text_core_sql(text_clean_sql('text')))} AS l FROM posts), "
     "e AS (SELECT tweet_id, unnest(l) AS unit, unnest(generate_series(1, len(l))) AS pos FROM u) "
