@@ -39,6 +39,8 @@ FOREIGN_WORDS = frozenset(
     "ad ads advert advertisement advertising adsense sponsor sponsored cookie cookies consent gdpr comment comments"
     " disqus respond reply replies".split()
 )
+#: Words that may go with them in the name of a part that holds nothing else ("comment-list", unlike "comments-open").
+PART_WORDS = frozenset("area block box container content item list section thread wrapper".split())
 #: Words of parts that are seldom the article, but that elements around one have too ("has-sidebar", "long-form").
 OTHER_WORDS = frozenset(
     "banner promo promotion nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside"
@@ -50,6 +52,8 @@ FOREIGN_SHARE, OTHER_SHARE = 0.9, 0.1
 #: Elements that can hold an article; the others hold lines of one.
 HOLDERS = frozenset("html body main article section div table tbody td center".split())
 PUNCTUATION = re.compile(r"[.,;:!?。，！？]")
+#: Letters from which text with punctuation is taken for a sentence, which menus don't have.
+SENTENCE = 40
 
 
 class Name(NamedTuple):
@@ -57,6 +61,7 @@ class Name(NamedTuple):
 
     name: str
     foreign: bool
+    exact: bool = False  # names nothing but text of others
 
 
 class Line(NamedTuple):
@@ -85,7 +90,7 @@ def _names(tag: str, attributes: str, in_article: bool) -> frozenset[Name]:
     for name in " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)).lower().split():
         words = set(re.split(r"[^a-z]+", name)) - ({"header"} if in_article else set())
         if not FOREIGN_WORDS.isdisjoint(words):
-            found.add(Name(re.sub(r"\d+", "", name), True))
+            found.add(Name(re.sub(r"\d+", "", name), True, words - {""} <= FOREIGN_WORDS | PART_WORDS))
         elif not OTHER_WORDS.isdisjoint(words):
             found.add(Name(re.sub(r"\d+", "", name), False))
     return frozenset(found)
@@ -156,6 +161,10 @@ def page_lines(source: str) -> list[Line]:
     return lines
 
 
+def _is_sentence(text: str) -> bool:
+    return len(text.strip()) >= SENTENCE and PUNCTUATION.search(text) is not None
+
+
 def _without(lines: list[Line], gone: set[frozenset[Name]]) -> tuple[list[Line], list[Block]]:
     """The lines that have text outside the elements with the names ``gone``, and that text."""
     kept, blocks = [], []
@@ -173,7 +182,8 @@ def page_blocks(source: str) -> list[Block]:
     A name counts only where the elements that have it hold a small part of the
     text: one around the article, or around each of its paragraphs, tells nothing.
     Advertisements and comments can be longer than an article, so they go unless
-    they hold nearly all of the page or its main heading.
+    they hold nearly all of the page or its main heading. However short an article is, parts named as nothing
+    but comments or advertisements go if a sentence stands outside them, and menus go as they have no sentence.
     """
     lines = page_lines(source)
     elements = {names for line in lines for _, around in line.runs for names in around}
@@ -192,15 +202,17 @@ def page_blocks(source: str) -> list[Block]:
     if any(name.foreign for names in elements for name in names):
         by_name, total = held(lines)
         headed = {n for x in lines if x.at and x.at[-1][0] == "h1" for _, around in x.runs for names in around for n in names}
-        foreign = {n for n in by_name if n.foreign and n not in headed and by_name[n] < FOREIGN_SHARE * total}
+        told = any(_is_sentence(text) and all(n.foreign and not n.exact for names in around for n in names) for x in lines for text, around in x.runs)
+        foreign = {n for n in by_name if n.foreign and n not in headed and (n.exact and told or by_name[n] < FOREIGN_SHARE * total)}
         gone = {names for names in elements if not foreign.isdisjoint(names)}
     kept, blocks = _without(lines, gone)
     if blocks and any(not name.foreign for names in elements - gone for name in names):
         scores = content_scores(blocks)
         by_name, total = held([x for x, score in zip(kept, scores, strict=True) if score >= max(scores) / 3])
+        spoken = {n for x in kept for text, around in x.runs if _is_sentence(text) for names in around for n in names}
         for names in elements - gone:
             others = [n for n in names if not n.foreign]
-            if others and all(by_name[n] < OTHER_SHARE * total for n in others):
+            if others and all(by_name[n] < (OTHER_SHARE if n in spoken else 1) * total for n in others):
                 gone.add(names)
         blocks = _without(kept, gone)[1]
     return blocks
