@@ -17,7 +17,7 @@ WORDS = re.compile(r"[^\W\d_]+")
 #: Longest part of a word that is scored, then shorter ones.
 LONGEST = 4
 #: Words whose score a worker keeps.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 class LanguageModel(NamedTuple):
