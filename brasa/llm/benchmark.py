@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasa.llm.text import read_corpus, whole
+from brasa.llm.text import SENT_BYTES, read_corpus, whole
 from brasa.scratch import ScratchTables
 
 BITS = 64
@@ -59,13 +59,26 @@ def _blocks(fingerprint: Column, radius: int) -> Column:
     )
 
 
+def _anchors(items: DataFrame, index: DataFrame, similarity: float) -> DataFrame:
+    """The runs of each item of which every passage similar to it has at least one.
+
+    A similar passage lacks at most 1 - ``similarity`` of an item's runs, so one more than that many are enough. The
+    rarest are taken: phrases that many items share bring nothing together unless an item has nothing else.
+    """
+    runs = items.select("item", "n", "item_print", F.explode("item_runs").alias("run")).join(index.select("run", "held"), "run")
+    runs = runs.groupBy("item", "n", "item_print").agg(F.sort_array(F.collect_list(F.struct("held", "run"))).alias("runs"))
+    enough = F.floor(F.size("runs") * (1 - similarity) + 1e-6).cast("int") + 1
+    rarest = F.array_distinct(F.slice("runs", F.lit(1), enough)["run"])
+    return runs.select("item", "n", "item_print", F.explode(rarest).alias("run"))
+
+
 def benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
     similarity: float = 0.8,
     size: int = 5,
     radius: int = 20,
-    part_bytes: int = 32 << 20,
+    sent_bytes: int = SENT_BYTES,
     short_items: bool = True,
 ) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that repeat an item of ``benchmark`` (item_id, text).
@@ -77,22 +90,23 @@ def benchmark_passages(
 
     A window that shares no run of words with an item has similarity 0, so windows
     are laid only where a document shares one, aligned with it. Their SimHash
-    fingerprints meet those of items of the same length by blocks, which finds all
-    within ``radius`` bits; the exact similarity then decides.
+    fingerprints meet those of items of the same length that share a telling run (see ``_anchors``)
+    by blocks, which finds all within ``radius`` bits; the exact similarity then decides.
 
     An item of fewer than ``size`` words is one run, so its passages are the places with
     just these words, at similarity 1. As such words also come up by chance,
     ``short_items=False`` finds them only in documents that are nothing else.
 
-    Runs of words are compared with the benchmark in parts of about ``part_bytes``
-    of its text, each small enough to send to every task, so no document moves until
-    it has a match. NULL and empty texts on either side match nothing. Items with
+    Documents are searched in one pass. The runs of the benchmark are sent to every task if they take no more than
+    ``sent_bytes``, so no document moves until it has a match; beyond that, hashes of runs are shuffled, never texts.
+    NULL and empty texts on either side match nothing. Items with
     equal text are all reported; repeated rows of a document are reported once.
     """
     tables = ScratchTables(docs.sparkSession, "benchmark")
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", _words(F.col("text")).alias("item_words"))
     items = items.where(F.col("item_words")[0] != "").distinct()
     items = items.select(
+        F.monotonically_increasing_id().alias("item"),
         "item_id",
         F.size("item_words").alias("n"),
         _shingles(F.col("item_words"), size).alias("item_runs"),
@@ -100,28 +114,26 @@ def benchmark_passages(
     )
     items = tables.put(items)
     is_short = (F.col("n") < size) & F.lit(short_items)
-    held, lengths = items.agg(F.sum(16 * F.size("item_runs")), F.collect_set(F.when(is_short, F.col("n")))).first()
-    parts = -(-(held or 0) // part_bytes) or 1
-    short, items = items.where(is_short), items.where(~is_short)
-
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words"))
-    runs = texts.select("doc_id", "version", F.posexplode(_shingles(F.col("words"), size)).alias("at", "run"))
-    item_runs = items.select("item_id", "n", F.posexplode("item_runs").alias("item_at", "run"))
-
-    def meet(runs: DataFrame, item_runs: DataFrame, places: Column) -> DataFrame:
-        hits = None
-        for part in range(parts):
-            some = item_runs if parts == 1 else item_runs.where(F.pmod(F.xxhash64("run"), F.lit(parts)) == part)
-            some = some.groupBy("run").agg(F.collect_set(places).alias("places"))
-            found = runs.join(F.broadcast(some), "run")
-            hits = found if hits is None else hits.unionByName(found)
-        return hits
-
-    hits = meet(runs, item_runs, F.struct("n", "item_at"))
-    starts = hits.select("doc_id", "version", "at", F.explode("places").alias("p"))
-    starts = starts.select("doc_id", "version", F.greatest(F.col("at") - F.col("p.item_at"), F.lit(0)).alias("start"), "p.n")
-    starts = tables.put(starts.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias("windows")))
-
+    index = items.select("n", is_short.alias("short"), F.posexplode("item_runs").alias("item_at", "run"))
+    index = index.groupBy("run").agg(F.count("*").alias("held"), F.collect_set(F.struct("n", "short", "item_at")).alias("places"))
+    index = tables.put(index)
+    lengths = [row.n for row in items.where(is_short).select("n").distinct().collect()]
+    taken = index.agg(F.sum(32 + 16 * F.size("places"))).first()[0] or 0
+    places = index.select("run", "places")
+
+    words = docs.select("doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words"))
+    runs = [F.transform(_shingles(F.col("words"), n), lambda run, at: F.struct(at.alias("at"), run.alias("run"))) for n in [*lengths, size]]
+    runs = words.select("doc_id", "version", F.inline(F.concat(*runs)))
+    hits = runs.join(F.broadcast(places) if taken <= sent_bytes else places, "run")
+    hits = hits.select("doc_id", "version", "run", "at", F.explode("places").alias("p"))
+    start = F.greatest(F.col("at") - F.col("p.item_at"), F.lit(0)).alias("start")
+    hits = hits.select("doc_id", "version", start, "p.n", F.when(F.col("p.short"), F.col("run")).alias("short_run"))
+    # Every place of a long item counts, of a short one only the first.
+    place = F.when(F.col("short_run").isNull(), F.col("start")).alias("place")
+    hits = tables.put(hits.groupBy("doc_id", "version", "n", "short_run", place).agg(F.min("start").alias("start")))
+
+    starts = hits.where(F.col("short_run").isNull())
+    starts = starts.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "n")).alias("windows"))
     whole_texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("v"), "text").distinct()
     windows = whole_texts.join(starts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("v") == F.col("version")))
     windows = windows.select("doc_id", "version", _words(F.col("text")).alias("words"), "windows")
@@ -130,15 +142,19 @@ def benchmark_passages(
     )
     windows = windows.select("doc_id", "version", F.explode(cut).alias("w")).select("doc_id", "version", "w.*")
     windows = windows.select(
-        "doc_id", "version", "start", "n", _shingles(F.col("words"), size).alias("runs"), simhash(F.col("words")).alias("print")
+        F.monotonically_increasing_id().alias("window"),
+        "doc_id", "version", "start", "n", _shingles(F.col("words"), size).alias("runs"), simhash(F.col("words")).alias("print"),
     )
     windows = tables.put(windows)
 
-    near = windows.select("doc_id", "version", "start", "n", "runs", "print", F.explode(_blocks(F.col("print"), radius)).alias("block"))
-    item_blocks = items.select("*", F.explode(_blocks(F.col("item_print"), radius)).alias("block"))
-    near = near.join(item_blocks, ["n", "block"]).where(
-        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius
-    )
+    anchors = tables.put(_anchors(items.where(~is_short), index, similarity))
+    telling = windows.select("window", "n", "print", F.explode(F.array_distinct("runs")).alias("run"))
+    telling = telling.join(anchors.select("n", "run").distinct(), ["n", "run"], "left_semi")
+    telling = telling.withColumn("block", F.explode(_blocks(F.col("print"), radius)))
+    anchors = anchors.withColumn("block", F.explode(_blocks(F.col("item_print"), radius)))
+    near = telling.join(anchors, ["n", "run", "block"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
+    near = near.select("window", "item").distinct().join(windows.drop("n", "print"), "window")
+    near = near.join(items.select("item", "item_id", "item_runs"), "item")
     near = near.withColumn("similarity", _weighted_similarity(F.col("runs"), F.col("item_runs")))
     near = near.where(F.col("similarity") >= similarity)
     near = near.groupBy("doc_id", "version", "item_id").agg(
@@ -146,12 +162,9 @@ def benchmark_passages(
     )
     if not lengths:
         return near
-    runs = [F.transform(_shingles(F.col("words"), n), lambda run, at: F.struct(at.alias("at"), run.alias("run"))) for n in lengths]
-    runs = texts.select("doc_id", "version", F.inline(F.concat(*runs)))
-    same = meet(runs, short.select("item_id", F.col("item_runs")[0].alias("run")), F.col("item_id"))
-    same = same.select("doc_id", "version", "at", F.explode("places").alias("item_id"))
-    same = same.groupBy("doc_id", "version", "item_id").agg(F.min("at").alias("start"), F.lit(1.0).alias("similarity"))
-    return near.unionByName(same)
+    short = items.where(is_short).select("item_id", F.col("item_runs")[0].alias("short_run"))
+    same = hits.join(short, "short_run").groupBy("doc_id", "version", "item_id")
+    return near.unionByName(same.agg(F.min("start").alias("start"), F.lit(1.0).alias("similarity")))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
