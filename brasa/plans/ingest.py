@@ -28,7 +28,9 @@ from brasa.sources.timelines import (
     check_responses,
     flatten_posts,
     ingest,
+    parse_cut_timelines,
     parse_timelines,
+    raw_posts,
     with_requested_profile,
     attach_authors,
 )
@@ -101,6 +103,12 @@ def incident_pipeline(spark: SparkSession, base: str, ingest_ts: str | None = No
 
 
 
+def salvage_responses(spark: SparkSession, base: str, ingest_ts: str | None = None) -> DataFrame:
+    """The complete posts of timeline pages that were cut short, which ingestion sets aside."""
+    pages = parse_cut_timelines(read_table(spark, base, "responses"))
+    return raw_posts(pages, read_table(spark, base, "profiles"), ingest_ts, keep=("response_id",))
+
+
 def timeline_scan(spark: SparkSession, base: str) -> DataFrame:
     """Valid responses with their page parsed into nested rows (data, includes, meta)."""
     parsed = parse_timelines(read_table(spark, base, "responses"))

@@ -10,11 +10,16 @@ from brasa.functions.dates import ingest_ts_valid, parse_instant
 from brasa.functions.handles import handle_form, is_repost, mention_handle
 from brasa.functions.text import UNICODE_WHITESPACE, clean_text, strip_dispatch_prefix
 from brasa.functions.units import describe_unit, unit_codes, unit_prefix
+from brasa.operators.columns import ensure_date
 from brasa.operators.dedup import latest_landing
+from brasa.operators.posts import original_posts
 from brasa.plans.common import stage_root
 from brasa.plans.pipeline import (
     LATEST_LANDING_CTE,
+    ORIGINAL_FILTER_SQL,
+    POSTS_NORMALIZED_CTE,
     _sql_str,
+    curate_posts,
     handle_form_sql,
     instant_sql,
     text_clean_sql,
@@ -317,3 +322,39 @@ def unit_descriptions(spark: SparkSession, base: str) -> DataFrame:
         "tweet_id", (F.col("pos") + 1).cast("int").alias("pos"), "unit", unit_prefix(F.col("unit")).alias("prefix"),
         describe_unit(unit_prefix(F.col("unit"))).alias("description"),
     )
+
+
+REVIEWED_INCIDENTS_SQL = f"""
+WITH {POSTS_NORMALIZED_CTE},
+named AS (SELECT tweet_id, {CANONICAL_LABEL_SQL} AS label, reviewed_at, reviewer FROM reviews),
+labelled AS (
+    SELECT p.fecha, p.username, p.tipo_incidente, p.ubicacion, p.unidades, p.text_clean AS texto, n.label, n.reviewed_at, n.reviewer
+    FROM posts_n p LEFT JOIN named n ON n.tweet_id = p.tweet_id AND n.label IS NOT NULL WHERE {ORIGINAL_FILTER_SQL}
+)
+SELECT fecha, username, coalesce(label, tipo_incidente) AS tipo_incidente, ubicacion, unidades, texto, label IS NOT NULL AS reviewed
+FROM labelled QUALIFY row_number() OVER (
+    PARTITION BY fecha, username, ubicacion, texto ORDER BY reviewed_at DESC NULLS LAST, reviewer NULLS LAST, label) = 1
+"""
+
+
+def with_reviewed_types(incidents: DataFrame, posts: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Curated ``incidents`` of ``posts`` with the type that reviewers gave them, where they did.
+
+    The latest review that names a type counts, whichever of an incident's posts it is about (ties: smallest
+    reviewer, then smallest label). ``reviewed`` tells where the type comes from. Only reviewed posts are cleaned and
+    grouped, so beside the incidents themselves no more rows move than there are reviews.
+    """
+    order = F.struct((-F.unix_micros("reviewed_at")).alias("age"), "reviewer", canonical_label(F.col("label")).alias("label"))
+    usable = reviews.where(canonical_label(F.col("label")).isNotNull()).groupBy("tweet_id").agg(F.min(order).alias("review"))
+    found = ensure_date(original_posts(posts).join(usable, "tweet_id"))
+    key = {"fecha": F.col("fecha"), "username": F.col("username"), "texto": clean_text(F.col("text"))}
+    found = found.groupBy(*[c.alias(f"_{name}") for name, c in key.items()]).agg(F.min("review").alias("review"))
+    same = [incidents[name].eqNullSafe(F.col(f"_{name}")) for name in key]
+    joined = incidents.join(found, same, "left").withColumn("tipo_incidente", F.coalesce("review.label", "tipo_incidente"))
+    return joined.select(*incidents.columns, F.col("review").isNotNull().alias("reviewed"))
+
+
+def reviewed_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """The curated incident table with the reviewers' types in place of the rules' wherever a post was reviewed."""
+    posts = read_table(spark, base, "posts")
+    return with_reviewed_types(curate_posts(posts), posts, read_table(spark, base, "reviews"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brasa.functions.dates import local_date
+from brasa.functions.json_text import complete_json
 from brasa.functions.text import single_line
 from brasa.rules import LOCAL_TIME_ZONE
 from brasa.schemas import TIMELINE_BODY
@@ -128,21 +129,21 @@ def with_lineage(df: DataFrame, source: Column, at: str | Column | None = None)
     return df.withColumn("source_username", source).withColumn("ingest_ts", ts)
 
 
-def ingest(
-    responses: DataFrame,
+def raw_posts(
+    pages: DataFrame,
     profiles: DataFrame,
     ingest_ts: str | Column | None = None,
     tz: str = LOCAL_TIME_ZONE,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Landed responses to the raw post table (``schemas.RAW``).
+    """The posts of parsed pages as the raw post table (``schemas.RAW``), after the page's columns named in ``keep``.
 
-    Invalid responses contribute nothing (see ``check_responses``); a page landed
-    twice gives its rows twice. Text becomes single-line; ``fecha`` is the local date.
+    Text becomes single-line; ``fecha`` is the local date.
     """
-    pages = with_requested_profile(parse_timelines(responses), profiles)
-    posts = attach_authors(flatten_posts(pages))
+    posts = attach_authors(flatten_posts(with_requested_profile(pages, profiles)))
     ts = ingest_ts if isinstance(ingest_ts, Column) else F.lit(ingest_ts or format_ingest_ts())
     return posts.select(
+        *keep,
         F.col("post.id").alias("tweet_id"),
         F.col("post.author_id").alias("author_id"),
         F.col("author.username").alias("username"),
@@ -155,3 +156,43 @@ def ingest(
         F.col("source_username"),
         local_date(F.col("post.created_at"), tz).alias("fecha"),
     )
+
+
+def ingest(
+    responses: DataFrame,
+    profiles: DataFrame,
+    ingest_ts: str | Column | None = None,
+    tz: str = LOCAL_TIME_ZONE,
+) -> DataFrame:
+    """Landed responses to the raw post table (``schemas.RAW``).
+
+    Invalid responses contribute nothing (see ``check_responses``); a page landed
+    twice gives its rows twice.
+    """
+    return raw_posts(parse_timelines(responses), profiles, ingest_ts, tz)
+
+
+def parse_cut_timelines(responses: DataFrame) -> DataFrame:
+    """Responses whose page was cut short, with the posts and users that are complete as ``page``.
+
+    A page was cut short if its body is no valid JSON, but the beginning of a JSON object.
+    """
+    broken = responses.where(failure_reason(F.col("status"), F.col("body")) == REASON_INVALID_JSON)
+    pages = complete_json(broken, "body").where(failure_reason(F.col("status"), F.col("completed")).isNull())
+    pages = pages.withColumn("page", F.from_json("completed", TIMELINE_BODY))
+
+    def whole(items: Column, path: str, is_last: Column) -> Column:
+        """``items`` without the last one if the cut goes through it; ``path`` has the brackets around it, innermost first."""
+        cut = F.endswith("still_open", F.lit(path)) & ((F.length("still_open") > len(path)) | ~F.col("is_between")) & is_last
+        return F.when(cut, F.slice(items, F.lit(1), F.greatest(F.size(items) - 1, F.lit(0)))).otherwise(items)
+
+    last_key = lambda text: F.try_element_at(F.json_object_keys(text), F.lit(-1))
+    in_data = F.coalesce(last_key(F.col("completed")) == "data", F.lit(False))
+    in_users = F.coalesce(
+        (last_key(F.col("completed")) == "includes") & (last_key(F.get_json_object("completed", "$.includes")) == "users"), F.lit(False)
+    )
+    page = F.struct(
+        whole(F.col("page.data"), "[{", in_data).alias("data"),
+        F.struct(whole(F.col("page.includes.users"), "[{{", in_users).alias("users")).alias("includes"),
+    )
+    return pages.withColumn("page", page).drop("completed", "still_open", "is_between")
