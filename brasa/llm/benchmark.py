@@ -134,8 +134,9 @@ def benchmark_passages(
 
     starts = hits.where(F.col("short_run").isNull())
     starts = starts.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "n")).alias("windows"))
-    whole_texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("v"), "text").distinct()
+    whole_texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("v"), "text")
     windows = whole_texts.join(starts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("v") == F.col("version")))
+    windows = windows.dropDuplicates(["doc_id", "version"])
     windows = windows.select("doc_id", "version", _words(F.col("text")).alias("words"), "windows")
     cut = F.transform(
         "windows", lambda w: F.struct(w["start"].alias("start"), w["n"].alias("n"), F.slice(F.col("words"), w["start"] + 1, w["n"]).alias("words"))
