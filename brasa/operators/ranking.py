@@ -55,11 +55,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "n", small:
     its position inside its sorted partition, the per-partition counts (one row per
     partition) are turned into offsets, and offset + position gives the number. The
     sorted, positioned table is checkpointed so both passes see the same partitions.
+    Without an ``order`` rows are numbered as they lie, and nothing is sorted or shuffled.
     """
     if small:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     shared_dir(df.sparkSession)
-    positioned = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    positioned = (df.orderBy(*order) if order else df).withColumn("_mid", F.monotonically_increasing_id())
     positioned = positioned.checkpoint(eager=True)
     positioned = positioned.withColumn("_part", F.shiftright("_mid", _PARTITION_SHIFT)).withColumn(
         "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _PARTITION_SHIFT)

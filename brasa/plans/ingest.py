@@ -22,6 +22,7 @@ from brasa.plans.pipeline import (
     raw_posts_cte,
 )
 from brasa.schemas import CURATED, NORMALIZED, RAW
+from brasa.scratch import ScratchTables
 from brasa.sources.stages import read_stage, write_stage
 from brasa.sources.tables import read_table
 from brasa.sources.timelines import (
@@ -170,9 +171,9 @@ def page_consistency(spark: SparkSession, base: str) -> DataFrame:
     missing = F.filter(
         data, lambda p: ~F.coalesce(F.exists(users, lambda u: u["id"] == p["author_id"]), F.lit(False))
     )
-    # Counted before the join, so that the many empty pages, which share one body, never meet in one task.
+    # Many empty pages share one body. Their counts are stored first, as adaptive execution then can split the join.
     pages = pages.withColumn("_body", F.sha2("body", 256))
-    copies = pages.groupBy("_body").agg(F.count("*").alias("copies"))
+    copies = ScratchTables(spark, "copies").put(pages.groupBy("_body").agg(F.count("*").alias("copies")))
     return pages.join(copies, "_body").select(
         "response_id",
         "source_username",

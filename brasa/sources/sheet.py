@@ -31,13 +31,13 @@ def next_row_no(sheet: DataFrame) -> int:
 def append_rows(rows: DataFrame, path: str, existing: DataFrame) -> DataFrame:
     """Appends ``rows`` (already text) to the sheet store at ``path`` after ``existing``.
 
-    Row numbers continue from the largest existing one without gaps. No header
+    Row numbers continue from the largest existing one without gaps,
+    in the order in which the rows are stored. No header
     and no deduplication: rows already in the sheet are appended again. Returns
     the appended rows.
     """
     start = next_row_no(existing)
-    order = [F.col(c).asc_nulls_last() for c in rows.columns]
-    numbered = number_rows(rows, order, name="_n")
+    numbered = number_rows(rows, [], name="_n")
     appended = numbered.select((F.col("_n") + F.lit(start)).alias("row_no"), *rows.columns)
     appended.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(SHEET_ROWS).parquet(path).where(F.col("row_no") > start)
