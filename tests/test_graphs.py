@@ -4,8 +4,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from brasa.operators.graph import connected_components
+from brasa.operators.similarity import candidate_pairs, lsh_pairs, may_reach, similar_pairs, sketch
 from brasa.plans import graphs as g
 from brasa.plans.incidents import latest_landings
 from brasa.plans.quality import mentions
@@ -120,6 +122,37 @@ def test_near_duplicate_pairs_bounds(spark, sf01):
         assert abs(truth[k] - j) <= 0.1
 
 
+def _common_wording(spark, count=200):
+    """Invented posts of one day: all share five of ten words, the last two share nine of eleven."""
+    words = [[*"abcde", *(f"{i}-{k}" for k in range(5))] for i in range(count)]
+    words[-1] = [*words[-2][:9], "other"]
+    return spark.createDataFrame([("day", f"{i:04}", w) for i, w in enumerate(words)], "fecha string, rep string, set array<string>")
+
+
+def test_common_wording_makes_no_candidates(spark):
+    sets = _common_wording(spark)
+    keyed = sets.select("fecha", "rep", F.size("set").alias("_size"), sketch(F.col("set")).alias("_sketch"), F.explode("set").alias("word"))
+    found = candidate_pairs(keyed, ["fecha"], "rep", "word", num=4, den=5).count()
+    assert found <= 200  # of 19,900 pairs that share a word
+    nearest = [("0198", "0199", 9 / 11)]
+    for job in (similar_pairs, lsh_pairs):
+        assert [(r.rep_a, r.rep_b, r.jaccard) for r in job(sets, ["fecha"]).collect()] == nearest
+
+
+@pytest.mark.parametrize(("num", "den"), [(4, 5), (1, 2), (9, 10)])
+def test_sketches_lose_no_similar_pair(spark, num, den):
+    rng = np.random.default_rng(5)
+    pairs = []
+    for _ in range(1500):
+        a = set(rng.choice(400, rng.integers(1, 90), replace=False).tolist())
+        b = {x for x in a if rng.random() > 0.12} | set(rng.choice(400, rng.integers(0, 6)).tolist())
+        pairs.append(([str(x) for x in a], [str(x) for x in b], len(a & b) * den >= len(a | b) * num))
+    df = spark.createDataFrame(pairs, "a array<string>, b array<string>, similar boolean")
+    kept = may_reach(F.size("a"), sketch(F.col("a")), F.size("b"), sketch(F.col("b")), num, den)
+    assert df.where("similar").count() > 100
+    assert df.where(F.col("similar") & ~kept).isEmpty()
+
+
 def test_components_of_a_long_path(spark):
     path = [0, *range(149, 0, -1)]
     edges = spark.createDataFrame(list(zip(path, path[1:], strict=False)), "src long, dst long")
